@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def strip_layout(qty: Column) -> Column:
@@ -24,7 +25,7 @@ def scrub_surrogates(s: str | None) -> str | None:
     return s.encode("utf-8", "ignore").decode("utf-8")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(texts: pd.Series) -> pd.Series:
     """Unicode NFKC normalisation (a no-break space becomes a space, '½' '1⁄2')."""
     return texts.str.normalize("NFKC")

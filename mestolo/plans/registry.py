@@ -42,4 +42,23 @@ def jobs() -> dict[str, Job]:
         "late_messages": recipes.late_messages,
         "repeated_deliveries": recipes.repeated_deliveries,
         "recipe_versions": recipes.recipe_versions,
+        **_harvest_jobs(),
+    }
+
+
+def _harvest_jobs() -> dict[str, Job]:
+    from mestolo.plans import harvest
+    return {
+        "extract_listing": harvest.extract_listing,
+        "extract_image_links": harvest.extract_image_links,
+        "extract_ingredients": harvest.extract_ingredients,
+        "extract_steps": harvest.extract_steps,
+        "strip_quantity_layout": harvest.strip_quantity_layout,
+        "join_steps": harvest.join_page_steps,
+        "crawl_listing": harvest.crawl_listing,
+        "stale_listing_pages": harvest.stale_listing_pages,
+        "disambiguate_names": harvest.disambiguate_names,
+        "attach_details": harvest.attach_details,
+        "recrawl_candidates": harvest.recrawl_candidates,
+        "harvest_recipes": harvest.harvest_recipes,
     }
