@@ -43,6 +43,7 @@ def jobs() -> dict[str, Job]:
         "repeated_deliveries": recipes.repeated_deliveries,
         "recipe_versions": recipes.recipe_versions,
         **_harvest_jobs(),
+        **_index_jobs(),
     }
 
 
@@ -62,3 +63,14 @@ def _harvest_jobs() -> dict[str, Job]:
         "recrawl_candidates": harvest.recrawl_candidates,
         "harvest_recipes": harvest.harvest_recipes,
     }
+
+
+def _index_jobs() -> dict[str, Job]:
+    from mestolo.plans import index
+    return {
+        "index_cleaned_recipes": index.index_cleaned_recipes,
+        "pending_index_docs": index.pending_index_docs,
+        "reset_recipe_index": index.reset_recipe_index,
+        "rebuild_recipe_index": index.rebuild_recipe_index,
+        "recipe_dashboard": index.recipe_dashboard,
+    }
