@@ -44,6 +44,8 @@ def jobs() -> dict[str, Job]:
         "recipe_versions": recipes.recipe_versions,
         **_harvest_jobs(),
         **_index_jobs(),
+        **_embedding_jobs(),
+        **_stream_jobs(),
     }
 
 
@@ -74,3 +76,25 @@ def _index_jobs() -> dict[str, Job]:
         "rebuild_recipe_index": index.rebuild_recipe_index,
         "recipe_dashboard": index.recipe_dashboard,
     }
+
+
+def _embedding_jobs() -> dict[str, Job]:
+    from mestolo.plans import embeddings
+    return {
+        "tokenize_steps": embeddings.tokenize_steps,
+        "remove_stop_words": embeddings.remove_stop_words,
+        "word_vocabulary": embeddings.word_vocabulary,
+        "fit_word_vectors": embeddings.fit_word_vectors,
+        "fit_step_embeddings": embeddings.fit_step_embeddings,
+    }
+
+
+def _stream_jobs() -> dict[str, Job]:
+    from mestolo.plans import streams
+    return {
+        "clean_recipes": streams.clean_recipes,
+        "clean_recipe_stream": streams.clean_recipe_stream,
+        "new_ingredient_stream": streams.new_ingredient_stream,
+        "stream_ingredient_frequency": streams.stream_ingredient_frequency,
+        "score_step_embeddings": streams.score_step_embeddings,
+    }
