@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from mestolo.functions.text import join_steps, strip_layout
 from mestolo.operators import harvest as H
+from mestolo.session import new_run_dir
+from mestolo.sources import catalogue as C
+from mestolo.sources.catalogue import write_jsonl
 from mestolo.sources.tables import LISTING_PAGES, RECIPE_PAGES, read_table
 
 _PAGE_KEYS = ["url", "fetched_at"]
@@ -132,6 +135,35 @@ def harvest(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return recipes, rejects
 
 
+def run_harvest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Harvest and write ``<out>/recipes`` (JSON lines) and ``<out>/rejects``.
+
+    Returns the harvested recipes as written.
+    """
+    recipes, rejects = harvest(spark, tables_dir)
+    recipes = recipes.persist()
+    write_jsonl(recipes, f"{out_dir}/recipes")
+    rejects.write.json(f"{out_dir}/rejects")
+    return recipes
+
+
 def harvest_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Harvested raw recipes (``seq, Nome, Link, Ingredienti, Steps``)."""
-    return harvest(spark, tables_dir)[0]
+    """Harvested raw recipes (``seq, Nome, Link, Ingredienti, Steps``), also written as JSON lines."""
+    return run_harvest(spark, tables_dir, new_run_dir(spark, "harvest_recipes"))
+
+
+def write_keyed_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The harvest written as sharded name-keyed objects, read back."""
+    out = new_run_dir(spark, "write_keyed_catalogue")
+    recipes, _ = harvest(spark, tables_dir)
+    C.write_keyed_catalogue(recipes, f"{out}/catalogue")
+    return C.read_keyed_catalogue(spark, f"{out}/catalogue")[0]
+
+
+def write_recipe_array(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The harvest written as sharded JSON arrays and as JSON lines; the arrays read back."""
+    out = new_run_dir(spark, "write_recipe_array")
+    recipes = harvest(spark, tables_dir)[0].persist()
+    C.write_recipe_arrays(recipes, f"{out}/arrays")
+    C.write_jsonl(recipes, f"{out}/lines")
+    return C.read_recipe_arrays(spark, f"{out}/arrays")
