@@ -167,3 +167,10 @@ def write_recipe_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     C.write_recipe_arrays(recipes, f"{out}/arrays")
     C.write_jsonl(recipes, f"{out}/lines")
     return C.read_recipe_arrays(spark, f"{out}/arrays")
+
+
+def fetch_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every listing page URL again over the network (null html on failure)."""
+    from mestolo.sources.web import fetch_pages
+    urls = _listing(spark, tables_dir).select("url").distinct()
+    return fetch_pages(urls)

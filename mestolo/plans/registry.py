@@ -64,6 +64,7 @@ def _harvest_jobs() -> dict[str, Job]:
         "attach_details": harvest.attach_details,
         "recrawl_candidates": harvest.recrawl_candidates,
         "harvest_recipes": harvest.harvest_recipes,
+        "fetch_pages": harvest.fetch_listing_pages,
         "write_keyed_catalogue": harvest.write_keyed_catalogue,
         "write_recipe_array": harvest.write_recipe_array,
     }
