@@ -19,13 +19,16 @@ def decode_cleaned(messages: DataFrame) -> DataFrame:
     """
     opts = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
     ddl = CLEANED_VALUE_DDL + ", _corrupt_record STRING"
-    d = (distinct_messages(messages).where(F.col("value").isNotNull())
+    d = (messages.where(F.col("value").isNotNull())
          .select("topic", "partition", "offset", "timestamp",
                  F.from_json(F.col("value").cast("string"), ddl, opts).alias("v")))
     ok = F.col("v").isNotNull() & F.col("v._corrupt_record").isNull()
-    return d.select("topic", "partition", "offset", "timestamp",
-                    *[F.when(ok, F.col(f"v.{c}")).alias(c) for c in ("Link", "Steps", "Nome", "Ingredienti")],
-                    ok.alias("is_object"))
+    decoded = d.select("topic", "partition", "offset", "timestamp",
+                       *[F.when(ok, F.col(f"v.{c}")).alias(c) for c in ("Link", "Steps", "Nome", "Ingredienti")],
+                       ok.alias("is_object"))
+    # Decoded before the de-duplication shuffle, so filters on the fields
+    # stay above it and the JSON parse runs once per row.
+    return distinct_messages(decoded)
 
 
 def cleaned_recipes(messages: DataFrame) -> DataFrame:

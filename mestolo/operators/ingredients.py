@@ -41,9 +41,9 @@ def ingredient_entries(valid: DataFrame) -> DataFrame:
 
 def parse_quantities(entries: DataFrame) -> DataFrame:
     """Add ``Peso`` and ``Note`` to ingredient entry rows."""
-    s = split_quantity(F.col("qty"))
-    return entries.select("partition", "offset", "pos", "qty",
-                          s["Peso"].alias("Peso"), s["Note"].alias("Note"))
+    split = entries.withColumn("_s", split_quantity(F.col("qty")))
+    return split.select("partition", "offset", "pos", "qty",
+                        F.col("_s.Peso").alias("Peso"), F.col("_s.Note").alias("Note"))
 
 
 def unparsed_quantities(entries: DataFrame) -> DataFrame:
@@ -56,10 +56,10 @@ def unparsed_quantities(entries: DataFrame) -> DataFrame:
 
 def cleaned_ingredients(entries: Column) -> Column:
     """Raw ``{name, qty}`` entries -> cleaned ``{Nome, Peso, Note}``, order kept."""
-    def clean(e: Column) -> Column:
-        s = split_quantity(e["qty"])
-        return F.struct(e["name"].alias("Nome"), s["Peso"].alias("Peso"), s["Note"].alias("Note"))
-    return F.transform(last_wins(entries), clean)
+    split = F.transform(last_wins(entries), lambda e: F.struct(e["name"].alias("name"),
+                                                               split_quantity(e["qty"]).alias("s")))
+    return F.transform(split, lambda x: F.struct(x["name"].alias("Nome"), x["s"]["Peso"].alias("Peso"),
+                                                 x["s"]["Note"].alias("Note")))
 
 
 def clean_recipes(valid: DataFrame) -> DataFrame:

@@ -144,15 +144,26 @@ def decode_raw(messages: DataFrame, value_col: str = "value") -> DataFrame:
                   "_entries_v", "_has_obj"))
 
 
+def decoded_messages(messages: DataFrame) -> DataFrame:
+    """Decode, then keep one row per message id.
+
+    Decoding runs before the de-duplication shuffle, so the shuffle carries
+    decoded fields, and filters on the decoded fields stay above it: the
+    optimizer cannot push them below the aggregate and re-evaluate the JSON
+    parse inside the predicate.
+    """
+    return distinct_messages(decode_raw(messages))
+
+
 def validate_raw(messages: DataFrame) -> DataFrame:
     """``partition, offset, valid, reason`` for every distinct raw message."""
-    decoded = decode_raw(distinct_messages(messages))
+    decoded = decoded_messages(messages)
     return decoded.select("partition", "offset", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def valid_raw(messages: DataFrame) -> DataFrame:
     """Distinct raw messages that pass validation, decoded."""
-    return decode_raw(distinct_messages(messages)).where(F.col("reason").isNull())
+    return decoded_messages(messages).where(F.col("reason").isNull())
 
 
 def rejects_by_reason(validated: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.decode_raw(M.distinct_messages(_raw(spark, tables_dir)))
+    return M.decoded_messages(_raw(spark, tables_dir))
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
