@@ -27,17 +27,17 @@ def late_messages(messages: DataFrame, lateness_seconds: int = 3600) -> DataFram
                     F.floor(lag / F.lit(1_000_000)).cast("long").alias("lag_seconds")))
 
 
-def repeated_deliveries(messages: DataFrame, link: DataFrame) -> DataFrame:
+def repeated_deliveries(link: DataFrame) -> DataFrame:
     """Links published at two or more distinct offsets.
 
     ``link`` holds ``topic, partition, offset, Link`` for every raw row
-    (copies included). Copies are counted per message first, then per link,
-    both with partial aggregation, so the hot link costs one partial row per
-    task.
+    (copies included). Rows are first counted per message id -- a shuffle of
+    ids and links only, with the link filter kept above it -- then per link
+    with partial aggregation, so the hot link costs one partial row per task.
     """
-    per_msg = (link.where(F.col("Link").isNotNull())
-               .groupBy("topic", "partition", "offset", "Link")
-               .agg(F.count(F.lit(1)).alias("reads")))
+    per_msg = (link.groupBy("topic", "partition", "offset")
+               .agg(F.first("Link").alias("Link"), F.count(F.lit(1)).alias("reads"))
+               .where(F.col("Link").isNotNull()))
     return (per_msg.groupBy("Link")
             .agg(F.count(F.lit(1)).alias("deliveries"),
                  F.min("offset").alias("first_offset"),

@@ -116,10 +116,9 @@ def late_messages(spark: SparkSession, tables_dir: str, lateness_seconds: int =
 
 def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recipe links published more than once, with first and last offsets."""
-    raw = _raw(spark, tables_dir)
-    # Decode every row (copies included), so re-reads can be counted.
-    dec = M.decode_raw(raw).where(F.col("is_object"))
-    return MON.repeated_deliveries(raw, dec.select("topic", "partition", "offset", "Link"))
+    # Every row is decoded (copies included), so re-reads can be counted.
+    dec = M.decode_raw(_raw(spark, tables_dir))
+    return MON.repeated_deliveries(dec.select("topic", "partition", "offset", "Link"))
 
 
 def recipe_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
