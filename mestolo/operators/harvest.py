@@ -6,12 +6,9 @@ parts travel through shuffles.
 
 from __future__ import annotations
 
-import re
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mestolo.functions.html import listing_page_parts, recipe_page_parts
 from mestolo.functions.text import join_steps, strip_layout

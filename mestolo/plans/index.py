@@ -8,7 +8,6 @@ version and merging appends only the documents it does not hold yet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mestolo.operators import index as X
 from mestolo.schemas import RECIPE_INDEX

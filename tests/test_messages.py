@@ -1,6 +1,5 @@
 """Decoding and validating raw recipe messages."""
 
-from pyspark.sql import functions as F
 
 from mestolo.operators import messages as M
 from mestolo.schemas import MESSAGE
