@@ -113,9 +113,12 @@ def decode_raw(messages: DataFrame, value_col: str = "value") -> DataFrame:
                        | _vtype(e["value"]).startswith("OBJECT")
                        | (_vtype(e["value"]) == F.lit("BOOLEAN")))
     valid_utf8 = F.is_valid_utf8(text)
+    # Valid JSON that is not an object: an array (read as text elements, which
+    # tolerates repeated keys inside them) or a scalar.
     reason = (F.when(raw.isNull(), F.lit(NULL_VALUE))
               .when(~valid_utf8, F.lit(NOT_JSON))
-              .when(~F.col("_is_object") & F.try_parse_json(F.col("_text")).isNotNull(),
+              .when(~F.col("_is_object") & (F.from_json(F.col("_text"), "ARRAY<STRING>").isNotNull()
+                                            | F.try_parse_json(F.col("_text")).isNotNull()),
                     F.lit(NOT_OBJECT))
               .when(~F.col("_is_object"), F.lit(NOT_JSON))
               .when(~_is_string(F.col("_link_v")), F.lit(MISSING_LINK))
