@@ -47,3 +47,11 @@ def test_matches_brute_force_with_nulls(spark):
     assert names == _brute(titles)
     given = [n for n in names if n is not None]
     assert len(given) == len(set(given))
+
+
+def test_real_crawl_matches_brute_force(spark, sf01):
+    from mestolo.plans import harvest
+    cards = sorted(harvest.crawl_cards(spark, sf01).select("seq", "title").collect(), key=lambda r: r["seq"])
+    assert [r["seq"] for r in cards] == list(range(len(cards)))
+    got = {r["seq"]: r["Nome"] for r in harvest.disambiguate_names(spark, sf01).collect()}
+    assert [got[r["seq"]] for r in cards] == _brute([r["title"] for r in cards])
