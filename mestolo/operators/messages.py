@@ -26,7 +26,7 @@ _LONE_LOW = r"(?<!\\)((?:\\\\)*)(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F
 _RAW_WITH_MAP = ("Link VARIANT, Steps VARIANT, Nome VARIANT, "
                  "Ingredienti MAP<STRING, VARIANT>, time VARIANT, _corrupt_record STRING")
 _RAW_ALL_VARIANT = ("Link VARIANT, Steps VARIANT, Nome VARIANT, Ingredienti VARIANT, "
-                    "_corrupt_record STRING")
+                    "time VARIANT, _corrupt_record STRING")
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
 # Rejection reasons, in the order they are checked.
@@ -141,7 +141,7 @@ def decode_raw(messages: DataFrame, value_col: str = "value") -> DataFrame:
             .withColumn("entries", entries)
             .withColumn("has_ingredients_object", F.col("_has_obj"))
             .withColumn("is_object", F.col("_is_object"))
-            .withColumn("time_v", F.when(p_ok, F.col("_p.time")))
+            .withColumn("time_v", F.when(p_ok, F.col("_p.time")).otherwise(F.col("_q.time")))
             .withColumn("reason", reason)
             .drop("_text", "_p", "_q", "_is_object", "_link_v", "_steps_v", "_nome_v",
                   "_entries_v", "_has_obj"))
