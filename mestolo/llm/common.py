@@ -7,7 +7,8 @@ import os
 from collections.abc import Callable, Iterable
 
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mestolo.session import new_run_dir
 
@@ -81,3 +82,8 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     missing = [n for n in names if n not in df.columns]
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often it is used, inside lambdas too."""
+    return F.transform(F.array(value), use)[0]
