@@ -80,30 +80,39 @@ class Lexicon:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * math.log1p(100 * rate) + self.offset))))
 
 
-def _terms(words: Iterable[str]) -> set[str]:
-    return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
-
-
-def select_terms(texts: list[set[str]], toxic: list[bool], evidence: float = 16.0, precision: float = 0.4) -> dict[str, float]:
+def _frequent_beginnings(texts: list[set[str]], least: int = 4) -> Counter:
+    """Word beginnings that at least so many texts have, a letter longer in each round to bound memory."""
+    found: Counter = Counter()
+    for n in range(SHORTEST, LONGEST + 1):
+        level: Counter = Counter()
+        for words in texts:
+            level.update({w[:n] for w in words if len(w) >= n and (n == SHORTEST or w[:n - 1] in found)})
+        longer = {t: k for t, k in level.items() if k >= least}
+        if not longer:
+            break
+        found.update(longer)
+    return found
+
+
+def select_terms(texts: Iterable[str], toxic: Iterable[bool], evidence: float = 16.0, precision: float = 0.4) -> dict[str, float]:
     """Word beginnings that mark toxic texts, with their log-odds as weights.
 
     ``evidence`` is the least log-likelihood ratio against chance. Of nested
-    beginnings the one with the most evidence is taken. Texts that share their three words with the smallest hashes are
-    mostly copies and count as one.
+    beginnings the one with the most evidence is taken. Texts that share their
+    three words with the smallest hashes are mostly copies and count as one.
     """
-    once = {(tuple(heapq.nsmallest(3, words, key=lambda w: zlib.crc32(w.encode()))), is_toxic): words
-            for words, is_toxic in zip(texts, toxic)}
-    texts, toxic = list(once.values()), [is_toxic for _, is_toxic in once]
-    bad, good = Counter(), Counter()
-    for words, is_toxic in zip(texts, toxic):
-        if is_toxic:
-            bad.update(_terms(words))
-    n_bad, n_good = sum(toxic), len(toxic) - sum(toxic)
-    bad = Counter({t: n for t, n in bad.items() if n >= 4})
-    for words, is_toxic in zip(texts, toxic):
-        if not is_toxic:
-            good.update(t for t in _terms(words) if t in bad)
-    base = n_bad / max(len(toxic), 1)
+    once, toxic_words, clean = set(), [], []
+    for text, is_toxic in zip(texts, toxic):
+        words = set(text.split())
+        key = (is_toxic, *heapq.nsmallest(3, (zlib.crc32(w.encode()) for w in words)))
+        if key not in once:
+            once.add(key)
+            toxic_words.append(words) if is_toxic else clean.append(text)
+    n_bad, n_good = len(toxic_words), len(clean)
+    base = n_bad / max(n_bad + n_good, 1)
+    bad, good = _frequent_beginnings(toxic_words), Counter()
+    for text in clean:
+        good.update({t for w in set(text.split()) for n in range(SHORTEST, min(len(w), LONGEST) + 1) if (t := w[:n]) in bad})
 
     def worth(term: str) -> float:
         a, b = bad[term], good[term]
@@ -125,26 +134,23 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", text
     """Learn from at most ``max_documents`` labelled documents, drawn by a hash of their id.
 
     ``labels`` has doc_id and the label (1 toxic, 0 not); rows without either
-    are left out. Repeated texts count once. Only the drawn documents' words
-    with their counts come to Spark's driver.
+    are left out. The folded texts of the drawn documents come to Spark's
+    driver as one Arrow table.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
 
-    @arrow_udf("struct<words:array<string>,counts:array<int>>")
-    def count(texts: pa.Array) -> pa.Array:
-        found = [Counter(fold(t.as_py() or "").split()) for t in texts]
-        return pa.StructArray.from_arrays([pa.array([list(c) for c in found], pa.list_(pa.string())),
-                                           pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))],
-                                          ["words", "counts"])
+    @arrow_udf("string")
+    def folded(texts: pa.Array) -> pa.Array:
+        return pa.array([fold(t.as_py() or "") for t in texts], pa.string())
 
-    rows = (docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(drawn), "doc_id")
-            .select("label", count("text").alias("c")).select("label", "c.*").distinct().collect())
-    toxic = [r.label == 1 for r in rows]
+    table = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(drawn), "doc_id").select("label", folded("text").alias("text")).toArrow()
+    toxic = [label == 1 for label in table.column("label").to_pylist()]
+    texts = lambda: (t.as_py() for t in table.column("text"))
     if len(set(toxic)) < 2:
         raise ValueError("both toxic and other labelled documents are needed")
-    lexicon = Lexicon(select_terms([set(r.words) for r in rows], toxic), tuple(exceptions))
-    rates = np.array([lexicon.rate(" ".join(w for w, n in zip(r.words, r.counts) for _ in range(n))) for r in rows])
+    lexicon = Lexicon(select_terms(texts(), toxic), tuple(exceptions))
+    rates = np.array([lexicon.rate(t) for t in texts()])
     inputs, label_of = np.stack([np.log1p(100 * rates), np.ones(len(rates))], 1), np.array(toxic, float)
     weights = np.zeros(2)
     for _ in range(40):
