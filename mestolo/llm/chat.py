@@ -111,10 +111,13 @@ def parse(template: str) -> list:
 def compile_template(template: str) -> Render:
     """A function from variables to chunks of text, each with whether a model learns it."""
 
-    def literal(text: str, learned: bool) -> Render:
-        return lambda names: iter(((text, learned),))
+    def as_render(part: Render | str, learned: bool) -> Render:
+        if isinstance(part, str):
+            chunks = ((part, learned),) if part else ()
+            return lambda names: iter(chunks)
+        return part
 
-    def sequence(nodes: list, learned: bool) -> Render:
+    def sequence(nodes: list, learned: bool) -> Render | str:
         parts: list[Render | str] = []
         for node in nodes:
             part = one(node, learned)
@@ -122,32 +125,30 @@ def compile_template(template: str) -> Render:
                 parts[-1] += part
             elif part != "":
                 parts.append(part)
-        steps = [literal(p, learned) if isinstance(p, str) else p for p in parts]
-
-        def run(names: dict) -> Iterator[Chunk]:
-            for step in steps:
-                yield from step(names)
-
-        return steps[0] if len(steps) == 1 else run
+        if len(parts) < 2:
+            return parts[0] if parts else ""
+        steps = [as_render(part, learned) for part in parts]
+        return lambda names: (chunk for step in steps for chunk in step(names))
 
     def one(node: str | _Block, learned: bool) -> Render | str:
         if isinstance(node, str):
             return node
         if node.kind == "generation":
-            return sequence(node.body, True)
+            part = sequence(node.body, True)
+            return part if learned else as_render(part, True)
         if node.kind == "for":
             name, _, source = node.value.partition(" in ")
-            name, items, body = name.strip(), compile_value(source)[1], sequence(node.body, learned)
+            name, items, body = name.strip(), compile_value(source)[1], as_render(sequence(node.body, learned), learned)
             return lambda names: (chunk for item in items(names) for chunk in body({**names, name: item}))
         fixed, value = compile_value(node.value)
         if node.kind == "value":
             return str(value({})) if fixed else lambda names: iter(((str(value(names)), learned),))
         if fixed:
             return sequence(node.body if value({}) else node.other, learned)
-        then, other = sequence(node.body, learned), sequence(node.other, learned)
+        then, other = (as_render(sequence(nodes, learned), learned) for nodes in (node.body, node.other))
         return lambda names: then(names) if value(names) else other(names)
 
-    return sequence(parse(template), False)
+    return as_render(sequence(parse(template), False), False)
 
 
 def format_conversations(turns: DataFrame, template: str = TURN_TEMPLATE) -> DataFrame:

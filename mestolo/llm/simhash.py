@@ -94,7 +94,7 @@ def _forest(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
     root = np.arange(len(values))
     links = []
     for i in range(1, len(values)):
-        near = np.flatnonzero(np.bitwise_count(values[:i] ^ values[i]) <= distance)
+        near = np.flatnonzero(np.bitwise_count((values[:i] ^ values[i]).view(np.uint64)) <= distance)
         for old in np.unique(root[near]):
             links.append((int(values[old]), int(values[i])))
             root[root == old] = i
@@ -111,7 +111,9 @@ def fingerprint_links(values: DataFrame, fingerprint: str = "fingerprint", max_d
         kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
         return pa.array([[{"a": a, "b": b} for a, b in _forest(g.values.to_numpy(), max_distance)] for g in groups], kind)
 
-    met = (values.select(F.col(fingerprint).alias("value")).distinct()
+    # The values are few bytes but many anchors each: without a fixed number of partitions they would share a task.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = (values.select(F.col(fingerprint).alias("value")).distinct().repartition(tasks)
            .select("value", F.explode(anchors(F.col("value"))).alias("anchor"))
            .groupBy("anchor").agg(F.collect_list("value").alias("values"))
            .where(F.size("values") > 1))
