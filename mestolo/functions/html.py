@@ -125,15 +125,16 @@ def _step_text(container: Element) -> str:
     Text counts once even when ``<p>`` elements nest (an unclosed ``<p>``).
     """
     out: list[str] = []
-
-    def walk(node: Element, in_p: bool):
-        for c in node.children:
-            if isinstance(c, str):
-                if in_p:
-                    out.append(c)
-            elif c.tag not in RAW_TEXT_ELEMENTS and c.tag != "span":
-                walk(c, in_p or c.tag == "p")
-    walk(container, False)
+    # An explicit stack: unclosed tags can nest deeper than Python recurses.
+    stack = [(child, False) for child in reversed(container.children)]
+    while stack:
+        node, in_p = stack.pop()
+        if isinstance(node, str):
+            if in_p:
+                out.append(node)
+        elif node.tag not in RAW_TEXT_ELEMENTS and node.tag != "span":
+            inside = in_p or node.tag == "p"
+            stack.extend((child, inside) for child in reversed(node.children))
     return "".join(out)
 
 

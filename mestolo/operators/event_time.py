@@ -14,10 +14,11 @@ ISO_8601 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2}
 def record_time(time_v: Column) -> Column:
     """The instant of a variant ``time`` field when it is an ISO-8601 string."""
     s = F.when(F.schema_of_variant(time_v) == F.lit("STRING"), time_v.cast("string"))
-    # Spark's string -> timestamp cast reads this ISO form (a missing zone
-    # means the session zone, UTC); the pattern check rejects other forms
-    # that the cast would also accept.
-    return F.when(s.rlike(ISO_8601), s.try_cast("timestamp"))
+    # The cast reads a missing zone as the session's, so it is written out as
+    # UTC; the pattern rejects other forms that the cast would also accept.
+    zoned = F.when(s.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), s).otherwise(F.concat(s, F.lit("Z")))
+    return F.when(s.rlike(ISO_8601), zoned.try_cast("timestamp"))
+
 
 def stamp(time_v: Column, ingest_time: Column) -> Column:
     """``struct(event_time, source)``: the record's time when it parses, else the ingest time."""

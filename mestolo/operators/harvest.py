@@ -72,13 +72,16 @@ def crawl_extent(parsed_listing: DataFrame) -> DataFrame:
 def crawl_cards(extent: DataFrame) -> DataFrame:
     """Cards of the kept pages in crawl order with a 0-based ``seq``.
 
-    ``seq`` is the page's starting position (a running sum of card counts
-    over the pages, one row per page) plus the card's position on the page,
-    so no window ever orders individual cards globally.
+    ``seq`` is the listing's starting position, plus the page's position in
+    its listing, plus the card's on its page. Only one row per listing, with
+    its number of cards, is ever ordered across listings.
     """
     kept = extent.where(F.col("state") == "kept")
-    order = Window.orderBy("listing", "page_no").rowsBetween(Window.unboundedPreceding, -1)
-    starts = kept.withColumn("_start", F.coalesce(F.sum("n_cards").over(order), F.lit(0)))
+    earlier = lambda window: F.coalesce(F.sum("n_cards").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    listings = (kept.groupBy("listing").agg(F.sum("n_cards").alias("n_cards"))
+                .select("listing", earlier(Window.orderBy("listing")).alias("_before")))
+    pages = kept.withColumn("_within", earlier(Window.partitionBy("listing").orderBy("page_no")))
+    starts = pages.join(listings, "listing").withColumn("_start", F.col("_before") + F.col("_within"))
     return (starts.select("listing", "page_no", "_start", F.posexplode("cards").alias("pos", "card"))
             .select((F.col("_start") + F.col("pos")).cast("long").alias("seq"),
                     "listing", "page_no", F.col("pos").cast("int").alias("pos"),
@@ -93,13 +96,15 @@ def _resolve_collisions(pdf: pd.DataFrame) -> pd.DataFrame:
     """Sequential renaming for one stem whose cards carry several titles."""
     pdf = pdf.sort_values("seq")
     taken: set[str] = set()
+    free: dict[str, int] = {}  # names are never given back, so the search for a suffix goes on where it ended
     out = []
     for title in pdf["title"]:
         name = title
         if name in taken:
-            i = 0
+            i = free.get(title, 0)
             while f"{title}{i}" in taken:
                 i += 1
+            free[title] = i + 1
             name = f"{title}{i}"
         taken.add(name)
         out.append(name)

@@ -8,8 +8,6 @@ by a third of all recipes costs one partial row per task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,49 +105,17 @@ def approx_unique_names(recipes: DataFrame, rsd: float = 0.005) -> DataFrame:
         F.approx_count_distinct(keyword(F.col("Nome")), rsd).cast("double").alias("estimate"))
 
 
-def _misra_gries(capacity: int):
-    """Per-task Misra-Gries summary of a column of names.
+#: Names that the estimate of top ingredients keeps track of.
+TRACKED_NAMES = 20_000
 
-    Keeps at most ``capacity`` counters; each reduction subtracts the
-    (capacity+1)-th largest count from all counters, so every kept count
-    underestimates the true count of the task by at most m/(capacity+1), where
-    m is the number of names the task saw. Summaries of different tasks add up
-    and their errors add up to at most M/(capacity+1) over all M names.
-    """
-    import pandas as pd
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["ingredient"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if len(summary):
-            yield pd.DataFrame({"ingredient": summary.index.astype(object),
-                                "n": summary.values.astype("int64")})
-    return summarize
-
-
-def approx_top_ingredients(named: DataFrame, k: int = 5, error: float = 0.005) -> DataFrame:
-    """Estimated top ``k`` names and counts, each within ``error`` x recipes.
-
-    Like a distributed terms aggregation, every task summarises its own names
-    in bounded memory and the summaries are merged by name. The summary size
-    is chosen from the mean number of names per recipe so that the merged
-    underestimate stays within ``error`` times the number of recipes.
+
+def approx_top_ingredients(named: DataFrame, k: int = 5, tracked: int = TRACKED_NAMES) -> DataFrame:
+    """Estimated top ``k`` names and counts from Spark's mergeable frequent-items sketch.
+
+    Counts are exact while there are at most three quarters of ``tracked``
+    distinct names; beyond that the error falls with ``tracked``.
     """
-    totals = named.agg(F.count(F.lit(1)).alias("recipes"),
-                       F.coalesce(F.sum(F.size("names")), F.lit(0)).alias("mentions")).first()
-    recipes, mentions = int(totals["recipes"]), int(totals["mentions"])
-    if recipes == 0 or mentions == 0:
-        return named.sparkSession.createDataFrame([], "rank int, ingredient string, recipes double")
-    capacity = max(k, int(math.ceil(mentions / (error * recipes))))
-    summaries = (named.select(F.explode("names").alias("ingredient"))
-                 .mapInPandas(_misra_gries(capacity), "ingredient string, n long"))
-    merged = summaries.groupBy("ingredient").agg(F.sum("n").alias("n"))
-    top = merged.orderBy(F.desc("n"), F.asc("ingredient")).limit(k)
-    w = Window.orderBy(F.desc("n"), F.asc("ingredient"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "ingredient",
-                      F.col("n").cast("double").alias("recipes"))
+    found = named.select(F.explode("names").alias("ingredient")).agg(F.expr(f"approx_top_k(ingredient, {k}, {tracked})").alias("top"))
+    ranked = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("order"), t["item"].alias("ingredient"))))
+    return (found.select(F.posexplode(ranked).alias("at", "t"))
+            .select((F.col("at") + 1).cast("int").alias("rank"), "t.ingredient", (-F.col("t.order")).cast("double").alias("recipes")))

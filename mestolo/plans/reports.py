@@ -112,13 +112,13 @@ def decode_cleaned_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", "Link", "Steps", "Nome", "Ingredienti")
 
 
-def training_sample(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
-    """The first ``n`` cleaned messages by ``(offset, partition)``, decoded.
+def training_sample(spark: SparkSession, tables_dir: str, n: int | None = 1000) -> DataFrame:
+    """The first ``n`` cleaned messages by ``(offset, partition)``, decoded; all of them if ``n`` is None.
 
     The limit is pushed below the JSON decoding, so only ``n`` values are parsed.
     """
     msgs = distinct_messages(read_table(spark, tables_dir, CLEANED_MESSAGES))
-    first = msgs.orderBy("offset", "partition").limit(n)
+    first = msgs if n is None else msgs.orderBy("offset", "partition").limit(n)
     dec = decode_cleaned(first.where(F.col("value").isNotNull()))
     nulls = first.where(F.col("value").isNull()).select(
         "topic", "partition", "offset", "timestamp",

@@ -45,7 +45,7 @@ def file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
 
 def lines(files: DataFrame) -> DataFrame:
     """``file, line_no, line``; a final line break does not start a line."""
-    body = F.regexp_replace("text", r"\n$", "")
+    body = F.regexp_replace("text", r"\n\z", "")
     return (files.select("file", F.posexplode(F.split(body, "\n")).alias("line_no", "line"))
             .select("file", F.col("line_no").cast("long"), F.regexp_replace("line", r"\r$", "").alias("line")))
 
