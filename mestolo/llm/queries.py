@@ -72,8 +72,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document; a fifth of the documents is held out from training."""
     docs, held_out = read_table(spark, tables_dir, "documents"), in_fold(5, 1)
-    marked = docs.select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("trains"))
-    return lattice_lm.score_documents(marked, "trains").drop("trains")
+    marked = docs.select("doc_id", "text", "lang", held_out.alias("held_out"), (~held_out).alias("trains"))
+    return lattice_lm.score_documents(marked, "trains", language="lang").drop("trains", "lang")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

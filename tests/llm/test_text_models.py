@@ -1,6 +1,7 @@
 """Models and codecs on small made-up texts, against plain Python."""
 
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -154,6 +155,20 @@ def test_text_probabilities(spark, common):
         assert rows[i].score < 0
 
 
+def test_texts_are_likelier_with_a_model_for_each_language(spark):
+    """Two invented languages without common words; the odd languages are too rare for their own models."""
+    rng = random.Random(3)
+    words = {lang: ["".join(rng.choices(letters, k=5)) for _ in range(60)] for lang, letters in (("x", "abcde"), ("y", "uvwyz"))}
+    rows = [(i, " ".join(rng.choices(words["xy"[i % 2]], k=30)), "xy"[i % 2], i >= 20) for i in range(100)]
+    rows += [(100, "abcde", None, True), (101, None, "odd", True), (102, "", None, False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, trains boolean")
+    apart, together = ({r.doc_id: r for r in lattice_lm.score_documents(docs, "trains", language=by).collect()} for by in ("lang", None))
+    assert len(apart) == len(rows) and all(r.score < 0 for r in apart.values())
+    for i in range(20):
+        assert apart[i].base_score == together[i].base_score
+        assert apart[i].score > together[i].score + 5
+
+
 def test_vocabulary_has_all_bytes():
     texts, single = load_pieces()
     assert len(set(single)) == 256 and (" the", "the") <= tuple(sorted(t for t, _, _ in texts if t in (" the", "the")))
