@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mestolo.operators.messages import distinct_messages
+from mestolo.operators.messages import distinct_messages, parse_strictly, parsed
 from mestolo.schemas import CLEANED_VALUE_DDL
 
 KEYWORD_LIMIT = 256
@@ -15,17 +15,20 @@ def decode_cleaned(messages: DataFrame) -> DataFrame:
     """Distinct messages with a value, decoded with the fixed cleaned schema.
 
     Columns ``partition, offset, timestamp, Link, Steps, Nome, Ingredienti``
-    plus ``is_object``. A value that is not a JSON object gives nulls.
+    plus ``is_object``. A value that is not a JSON object gives nulls; an
+    object whose ``Ingredienti`` is no array of entries only lacks that field.
     """
-    opts = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
-    ddl = CLEANED_VALUE_DDL + ", _corrupt_record STRING"
+    text = F.col("value").cast("string")
     d = (messages.where(F.col("value").isNotNull())
-         .select("topic", "partition", "offset", "timestamp",
-                 F.from_json(F.col("value").cast("string"), ddl, opts).alias("v")))
-    ok = F.col("v").isNotNull() & F.col("v._corrupt_record").isNull()
-    decoded = d.select("topic", "partition", "offset", "timestamp",
-                       *[F.when(ok, F.col(f"v.{c}")).alias(c) for c in ("Link", "Steps", "Nome", "Ingredienti")],
-                       ok.alias("is_object"))
+         .select("topic", "partition", "offset", "timestamp", text.alias("text"),
+                 parse_strictly(text, f"STRUCT<{CLEANED_VALUE_DDL}>").alias("v")))
+    fits = F.coalesce(parsed(F.col("v")), F.lit(False))
+    # Only values that do not fit the schema are parsed again.
+    d = d.withColumn("w", F.when(~fits, parse_strictly(F.col("text"), "STRUCT<Link STRING, Steps STRING, Nome STRING>")))
+    is_object = fits | F.coalesce(parsed(F.col("w")), F.lit(False))
+    fields = [F.when(fits, F.col(f"v.r.{c}")).when(is_object, F.col(f"w.r.{c}")).alias(c) for c in ("Link", "Steps", "Nome")]
+    decoded = d.select("topic", "partition", "offset", "timestamp", *fields,
+                       F.when(fits, F.col("v.r.Ingredienti")).alias("Ingredienti"), is_object.alias("is_object"))
     # Decoded before the de-duplication shuffle, so filters on the fields
     # stay above it and the JSON parse runs once per row.
     return distinct_messages(decoded)

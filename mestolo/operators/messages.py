@@ -24,10 +24,11 @@ _LONE_LOW = r"(?<!\\)((?:\\\\)*)(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F
 # as a map of variants: unlike a variant object, it keeps repeated names, in
 # source order.
 _RAW_WITH_MAP = ("Link VARIANT, Steps VARIANT, Nome VARIANT, "
-                 "Ingredienti MAP<STRING, VARIANT>, time VARIANT, _corrupt_record STRING")
+                 "Ingredienti MAP<STRING, VARIANT>, time VARIANT")
 _RAW_ALL_VARIANT = ("Link VARIANT, Steps VARIANT, Nome VARIANT, Ingredienti VARIANT, "
-                    "time VARIANT, _corrupt_record STRING")
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+                    "time VARIANT")
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE",
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Rejection reasons, in the order they are checked.
 NULL_VALUE = "null value"
@@ -55,6 +56,21 @@ def drop_lone_surrogate_escapes(json_text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(json_text, _LONE_HIGH, "$1"), _LONE_LOW, "$1")
 
 
+def as_member(json_text: Column) -> Column:
+    """An object with the text as its member ``r``: text after the value, which Spark's parser skips, then breaks the object."""
+    return F.concat(F.lit('{"r":'), json_text, F.lit("}"))
+
+
+def parse_strictly(json_text: Column, value_type: str) -> Column:
+    """The text as a JSON value of a type, as ``{r, _corrupt_record}``."""
+    return F.from_json(as_member(json_text), f"r {value_type}, _corrupt_record STRING", _PARSE_OPTIONS)
+
+
+def parsed(result: Column) -> Column:
+    """Whether ``parse_strictly`` found a value of its type."""
+    return result["_corrupt_record"].isNull() & result["r"].isNotNull()
+
+
 def _vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -88,17 +104,17 @@ def decode_raw(messages: DataFrame, value_col: str = "value") -> DataFrame:
     text = raw.cast("string")
     clean = drop_lone_surrogate_escapes(text)
     df = messages.withColumn("_text", clean)
-    df = df.withColumn("_p", F.from_json(F.col("_text"), _RAW_WITH_MAP, _PARSE_OPTIONS))
-    p_ok = F.col("_p._corrupt_record").isNull() & F.col("_p").isNotNull()
+    df = df.withColumn("_p", parse_strictly(F.col("_text"), f"STRUCT<{_RAW_WITH_MAP}>"))
+    p_ok = F.coalesce(parsed(F.col("_p")), F.lit(False))
     # Only values the map schema rejects are parsed again, field by field.
     df = df.withColumn("_q", F.when(raw.isNotNull() & ~p_ok,
-                                    F.from_json(F.col("_text"), _RAW_ALL_VARIANT, _PARSE_OPTIONS)))
-    q_ok = F.col("_q._corrupt_record").isNull() & F.col("_q").isNotNull()
+                                    parse_strictly(F.col("_text"), f"STRUCT<{_RAW_ALL_VARIANT}>")))
+    q_ok = F.coalesce(parsed(F.col("_q")), F.lit(False))
     is_object = p_ok | q_ok
-    link_v = F.when(p_ok, F.col("_p.Link")).otherwise(F.col("_q.Link"))
-    steps_v = F.when(p_ok, F.col("_p.Steps")).otherwise(F.col("_q.Steps"))
-    nome_v = F.when(p_ok, F.col("_p.Nome")).otherwise(F.col("_q.Nome"))
-    ingr = F.col("_p.Ingredienti")
+    link_v = F.when(p_ok, F.col("_p.r.Link")).otherwise(F.col("_q.r.Link"))
+    steps_v = F.when(p_ok, F.col("_p.r.Steps")).otherwise(F.col("_q.r.Steps"))
+    nome_v = F.when(p_ok, F.col("_p.r.Nome")).otherwise(F.col("_q.r.Nome"))
+    ingr = F.col("_p.r.Ingredienti")
     has_obj = p_ok & ingr.isNotNull()
     entries_v = F.when(has_obj, F.map_entries(ingr))
     df = (df
@@ -117,8 +133,8 @@ def decode_raw(messages: DataFrame, value_col: str = "value") -> DataFrame:
     # tolerates repeated keys inside them) or a scalar.
     reason = (F.when(raw.isNull(), F.lit(NULL_VALUE))
               .when(~valid_utf8, F.lit(NOT_JSON))
-              .when(~F.col("_is_object") & (F.from_json(F.col("_text"), "ARRAY<STRING>").isNotNull()
-                                            | F.try_parse_json(F.col("_text")).isNotNull()),
+              .when(~F.col("_is_object") & (parsed(parse_strictly(F.col("_text"), "ARRAY<STRING>"))
+                                            | F.try_parse_json(as_member(F.col("_text"))).isNotNull()),
                     F.lit(NOT_OBJECT))
               .when(~F.col("_is_object"), F.lit(NOT_JSON))
               .when(~_is_string(F.col("_link_v")), F.lit(MISSING_LINK))
@@ -141,7 +157,7 @@ def decode_raw(messages: DataFrame, value_col: str = "value") -> DataFrame:
             .withColumn("entries", entries)
             .withColumn("has_ingredients_object", F.col("_has_obj"))
             .withColumn("is_object", F.col("_is_object"))
-            .withColumn("time_v", F.when(p_ok, F.col("_p.time")).otherwise(F.col("_q.time")))
+            .withColumn("time_v", F.when(p_ok, F.col("_p.r.time")).otherwise(F.col("_q.r.time")))
             .withColumn("reason", reason)
             .drop("_text", "_p", "_q", "_is_object", "_link_v", "_steps_v", "_nome_v",
                   "_entries_v", "_has_obj"))
