@@ -29,13 +29,16 @@ class PieceCounter:
     """Counts the greedy longest-match pieces of words.
 
     ``starts`` are the pieces that may open a word, ``continuations`` those
-    that may follow inside it. A word that the pieces cannot spell counts as
-    one unknown token.
+    that may follow inside it. With ``spell``, the word mark can stand alone
+    before continuations, and a character that is no piece counts as its UTF-8
+    bytes, so every word is counted in full. Without, a word that the pieces
+    cannot spell counts as one unknown token.
     """
 
-    def __init__(self, starts: Iterable[str], continuations: Iterable[str]):
+    def __init__(self, starts: Iterable[str], continuations: Iterable[str], spell: bool = False):
+        self.spell = spell
         self.edges: list[dict[str, int]] = [{}, {}]
-        is_piece = [False, False]
+        cost = [0, 0]
         for root, pieces in ((START, starts), (CONTINUE, continuations)):
             for piece in pieces:
                 node = root
@@ -43,18 +46,28 @@ class PieceCounter:
                     if char not in self.edges[node]:
                         self.edges[node][char] = len(self.edges)
                         self.edges.append({})
-                        is_piece.append(False)
+                        cost.append(0)
                     node = self.edges[node][char]
-                is_piece[node] = node != root
+                cost[node] = int(node != root)
+        if spell:
+            for char in {char for edges in self.edges for char in edges}:
+                if char not in self.edges[CONTINUE]:
+                    self.edges[CONTINUE][char] = len(self.edges)
+                    self.edges.append({})
+                    cost.append(0)
+                node = self.edges[CONTINUE][char]
+                cost[node] = cost[node] or len(char.encode())
         self.fail = [-1] * len(self.edges)
         self.popped = [0] * len(self.edges)
+        if spell:
+            self.fail[START], self.popped[START] = CONTINUE, 1
         queue = deque([START, CONTINUE])
         while queue:
             parent = queue.popleft()
             for char, node in self.edges[parent].items():
                 queue.append(node)
-                if is_piece[node]:
-                    self.fail[node], self.popped[node] = CONTINUE, 1
+                if cost[node]:
+                    self.fail[node], self.popped[node] = CONTINUE, cost[node]
                     continue
                 left, popped = self.fail[parent], self.popped[parent]
                 while left >= 0 and char not in self.edges[left]:
@@ -71,8 +84,14 @@ class PieceCounter:
                 total += popped[node]
                 node = fail[node]
                 if node < 0:
-                    return 1
-            node = edges[node][char]
+                    break
+            if node >= 0:
+                node = edges[node][char]
+            elif self.spell:
+                total += len(char.encode())
+                node = CONTINUE
+            else:
+                return 1
         while node > CONTINUE:
             total += popped[node]
             node = fail[node]
@@ -97,7 +116,7 @@ def count_tokens(docs: DataFrame, text: str = "text", out: str = "n_tokens",
 
     @arrow_udf("long")
     def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = BoundedCache(PieceCounter(*pieces).count).__getitem__
+        count = BoundedCache(PieceCounter(*pieces, spell=True).count).__getitem__
         for batch in batches:
             yield pa.array([sum(map(count, WORDS.findall(t.as_py() or ""))) for t in batch], pa.int64())
 

@@ -41,6 +41,24 @@ def test_piece_counts_are_greedy(starts, more, words):
     assert [counter.count(w) for w in words] == [len(greedy.encode(w).ids) for w in words]
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.sets(st.text("abñ語", min_size=1, max_size=4)), st.sets(st.text("abñ語", min_size=1, max_size=4)), st.text("abñ語é", min_size=1, max_size=9))
+def test_every_word_is_spelled_in_full(starts, more, word):
+    at = max((n for n in range(len(word) + 1) if word[:n] in starts), default=0)
+    total = 1
+    while at < len(word):
+        n = max((n for n in range(1, len(word) - at + 1) if word[at:at + n] in more), default=0)
+        total += 1 if n else len(word[at].encode())
+        at += n or 1
+    assert tokens.PieceCounter(starts, more, spell=True).count(word) == total
+
+
+def test_words_without_an_opening_piece_count_in_full(spark):
+    texts = ["ñandú", "日本語の文章は長い" * 30, "\U00013000" * 5]
+    counts = [r.n_tokens for r in tokens.count_tokens(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert counts[0] >= 3 and counts[1] > 200 and counts[2] == 1 + 5 * 4
+
+
 def test_token_counts_of_odd_rows(spark):
     counts = {r.doc_id: r.n_tokens for r in tokens.count_tokens(frame(spark)).collect()}
     assert len(counts) == len(TEXTS) and counts[0] == counts[1] == counts[2] == 0 and counts[3] == 1
