@@ -1,9 +1,10 @@
 """Finds benchmark questions in documents, also with other numbers, names and units.
 
 Texts become templates in which such words are typed placeholders. Windows of
-a document's template are looked up among those of the benchmark. Where they
-match, the words behind the placeholders must map one to one, as they do when
-a question was only given new parameters.
+a document are looked up among those of the benchmark, by their words and by
+their templates. Around each match the whole item is laid beside the document:
+its words must be the same there, or placeholders of one type that map one to
+one, as they do when a question was only given new parameters.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mestolo.llm.common import bind
+
 WINDOW = 5
-#: A window needs so many ordinary words, or placeholders would match by chance.
+#: A template is looked up only with so many ordinary words, or placeholders would match by chance.
 LEAST_ORDINARY = 3
 SIMILARITY = 0.8
 BROADCAST_WINDOWS = 500_000
@@ -24,26 +27,80 @@ UNITS = ("mm cm km ft yd mi miles mile metres meters metre meter mg kg lb lbs oz
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 #: Stands before a word that is capitalised although it follows a small letter, digit or comma: a name.
 NAME_MARK = "\uE000"
-NAME_START = r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )"
+NAME_START = r"([\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})"
+#: Stands before any other capitalised word: a name or the start of a sentence.
+OPENING_MARK = "\uE001"
 #: Ends a word: all but letters, marks and digits; within a number also these: . , : /
-SEPARATOR = r"(?:[^\p{L}\p{M}\p{N}\x{E000}.,:/]|[.,:/](?![0-9]))+"
+SEPARATOR = r"(?:[^\p{L}\p{M}\p{N}\x{E000}\x{E001}.,:/]|[.,:/](?![0-9]))+"
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.lower(F.regexp_replace(text, NAME_START, " " + NAME_MARK)), SEPARATOR)
+    named = F.regexp_replace(text, NAME_START, "$1" + NAME_MARK)
+    return F.split(F.lower(named), SEPARATOR)
+
+
+def _item_words(text: Column) -> Column:
+    """Words of an item; one that is a name within a sentence is a name at the start of others too."""
+    words = F.filter(_words(text), lambda w: _plain(w) != "")
+    return F.transform(words, lambda w: F.when(F.array_contains(words, F.concat(F.lit(NAME_MARK), _plain(w))) & _capital(w),
+                                               F.concat(F.lit(NAME_MARK), _plain(w))).when(_capital(w) & ~_named(w), _plain(w)).otherwise(w))
+
+
+def _capital(word: Column) -> Column:
+    return (word >= NAME_MARK) & (word < "\uE002")
+
+
+def _named(word: Column) -> Column:
+    return (word >= NAME_MARK) & (word < OPENING_MARK)
+
+
+def _plain(word: Column) -> Column:
+    return F.when(_capital(word), F.substring(word, 2, 1 << 30)).otherwise(word)
 
 
 def _template(word: Column) -> Column:
     """The placeholder of a number, name or unit; any other word itself."""
-    return (F.when((word >= "0") & (word < ":"), NUMBER).when((word >= NAME_MARK) & (word < "\uE001"), NAME)
-            .when(word.isin(UNITS), UNIT).otherwise(word))
+    return F.when((word >= "0") & (word < ":"), NUMBER).when(_named(word), NAME).when(_plain(word).isin(UNITS), UNIT).otherwise(_plain(word))
+
+
+def _hash(hashes: str, size: int) -> Column:
+    """Hash of the words from ``at`` on, given those of each word."""
+    return F.xxhash64(*(F.get(hashes, F.col("at") + k) for k in range(size)))
+
 
+def _hashed(words: DataFrame, column: str) -> DataFrame:
+    return words.withColumns({"plain": F.transform(column, lambda w: F.xxhash64(_plain(w))),
+                              "template": F.transform(column, lambda w: F.xxhash64(_template(w)))})
 
-def _windows(words: DataFrame, window: int, *keys: str) -> DataFrame:
-    """(keys, at, words, hash): the hash of the template from each word on."""
-    last = F.size("words") - window
-    at = words.where(last >= 0).select(*keys, "words", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-    return at.withColumn("hash", F.xxhash64(*(_template(F.get("words", F.col("at") + k)) for k in range(window))))
+
+def _covered(window: int) -> Column:
+    """The windows of ``item_words`` that ``passage``, the words laid beside them, matches.
+
+    Where placeholders contradict each other only windows of the same words
+    count, and ``apart`` keeps them from adding to those of other passages.
+    """
+    pairs = F.zip_with("item_words", "passage", lambda i, d: F.struct(
+        F.coalesce(_plain(i) == _plain(d), F.lit(False)).alias("same"),
+        F.coalesce((_template(i) != _plain(i)) & ((_template(i) == _template(d)) | (_named(i) & _capital(d))), F.lit(False)).alias("alike"),
+        (_template(i) == _plain(i)).alias("ordinary"), _plain(i).alias("item"), _plain(d).alias("doc")))
+
+    def choose(pairs: Column) -> Column:
+        part = lambda at: F.slice(pairs, at + 1, window)
+        starts = F.sequence(F.lit(0), F.col("item_windows") - 1)
+        same = F.filter(starts, lambda at: F.forall(part(at), lambda x: x["same"]))
+        alike = F.filter(starts, lambda at: F.forall(part(at), lambda x: x["same"] | x["alike"]))
+        certain = lambda at: F.size(F.filter(part(at), lambda x: x["ordinary"])) >= LEAST_ORDINARY
+        slots = lambda windows: F.filter(F.flatten(F.transform(windows, part)), lambda x: ~x["ordinary"])
+        return bind(alike, lambda windows: bind(bind(slots(windows), one_to_one), lambda consistent: F.struct(
+            F.when(consistent & F.exists(windows, certain), windows).otherwise(same).alias("windows"),
+            F.when(~consistent, F.xxhash64("passage")).alias("apart"))))
+
+    def one_to_one(slots: Column) -> Column:
+        count = lambda value: F.size(F.array_distinct(F.transform(slots, value)))
+        both = count(lambda x: F.concat_ws(" ", x["item"], x["doc"]))
+        return (count(lambda x: x["item"]) == both) & (count(lambda x: x["doc"]) == both)
+
+    return bind(pairs, choose)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
@@ -51,31 +108,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     """(doc_id, item_id, coverage) for every document that holds a benchmark item.
 
     ``coverage`` is the share of the item's windows found in the document, at
-    least ``similarity``. ``benchmark`` has item_id and text. Items and
-    documents with fewer words than a window match nothing, and neither do
-    null texts. Equal items are all reported; a repeated document is reported
-    once.
+    least ``similarity``. ``benchmark`` has item_id and text. An item with
+    fewer words than a window is one window, found by the same words only, as
+    are items made of little but numbers, names and units. Texts that are null
+    or have no words match nothing. Equal items are all reported; a repeated
+    document is reported once.
     """
-    items = benchmark.select("item_id", F.filter(_words(F.col("text")), lambda w: w != "").alias("words")).distinct()
-    items = _windows(items, window, "item_id").select(
-        "hash", "item_id", F.col("at").alias("item_at"), F.slice("words", F.col("at") + 1, window).alias("item_words"))
-    items = items.where(F.size(F.filter("item_words", lambda w: _template(w) == w)) >= LEAST_ORDINARY)
-    sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("item_windows"))
-    if items.count() <= BROADCAST_WINDOWS:
-        items, sizes = F.broadcast(items), F.broadcast(sizes)
-
-    spread = _windows(docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words")), window, "doc_id")
-    slots = F.filter(F.arrays_zip("item_words", F.slice("words", F.col("at") + 1, window).alias("doc_words")),
-                     lambda x: _template(x["item_words"]) != x["item_words"])
-    found = spread.join(items, "hash").select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), slots.alias("slots"))
-    # One passage of a document lies at one shift against the item; there each slot value has one counterpart.
-    passages = found.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("item_at").alias("covered"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda x: x[side])))
-    consistent = passages.where((values("item_words") == F.size("slots")) & (values("doc_words") == F.size("slots")))
-    return (consistent.select("doc_id", "item_id", F.explode("covered").alias("item_at")).groupBy("doc_id", "item_id")
-            .agg(F.count_distinct("item_at").alias("found")).join(sizes, "item_id")
-            .select("doc_id", "item_id", (F.col("found") / F.col("item_windows")).alias("coverage")).where(F.col("coverage") >= similarity))
+    items = benchmark.select("item_id", _item_words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0).distinct()
+    items = items.select("*", F.xxhash64("item_words").alias("item_key"), F.size("item_words").alias("item_size"),
+                         F.greatest(F.size("item_words") - window + 1, F.lit(1)).alias("item_windows"))
+    short = sorted(r.item_size for r in items.where(F.col("item_size") < window).select("item_size").distinct().collect())
+
+    ordinary = F.size(F.filter(F.slice("item_words", F.col("at") + 1, window), lambda w: _template(w) == _plain(w)))
+    seeds = _hashed(items, "item_words").withColumn("at", F.explode(F.sequence(F.lit(0), F.col("item_windows") - 1)))
+    by_template = (ordinary >= LEAST_ORDINARY) & (F.col("item_size") >= window)
+    seeds = seeds.select("item_id", "item_key", "item_size", F.col("at").alias("item_at"), F.explode(F.array_distinct(F.array(
+        _hash("plain", window), F.when(by_template, _hash("template", window)).otherwise(_hash("plain", window))))).alias("hash"))
+    if seeds.count() <= BROADCAST_WINDOWS:
+        items, seeds = F.broadcast(items), F.broadcast(seeds)
+
+    words = _hashed(docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words")), "words")
+    last = F.size("words") - min([window, *short])
+    spread = words.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
+    plain, template = _hash("plain", window), _hash("template", window)
+    hashes = F.array(plain, template, *(_hash("plain", n) for n in short))
+    spread = spread.select("doc_id", "words", "at", F.explode(hashes if short else F.when(plain == template, F.array(plain)).otherwise(hashes)).alias("hash"))
+    shift = F.col("at") - F.col("item_at")
+    passage = F.transform(F.sequence(F.lit(0), F.col("item_size") - 1), lambda k: F.get("words", shift + k))
+    passages = spread.join(seeds, "hash").select("doc_id", "item_id", "item_key", passage.alias("passage")).distinct()
+    # A word put in or left out moves the rest of an item, so its windows may lie in several passages.
+    found = passages.join(items, ["item_id", "item_key"]).withColumn("covered", _covered(window)).select(
+        "doc_id", "item_id", "item_key", "item_windows", "covered.apart", F.explode("covered.windows").alias("item_at"))
+    return (found.groupBy("doc_id", "item_id", "item_key", "item_windows", "apart").agg(F.count_distinct("item_at").alias("found"))
+            .groupBy("doc_id", "item_id").agg(F.max(F.col("found") / F.col("item_windows")).alias("coverage")).where(F.col("coverage") >= similarity))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -56,7 +56,7 @@ ITEM = "A train leaves Rome at 9 and goes 120 km to reach the sea before the sun
 
 
 @pytest.mark.parametrize("text,leaks", [
-    (f"Some words first. {ITEM} And some after.", True), (ITEM.upper(), False), (ITEM.replace("120", "75.5").replace("Rome", "Paris"), True),
+    (f"Some words first. {ITEM} And some after.", True), (ITEM.upper(), True), (ITEM.lower(), True), (ITEM.replace("120", "75.5").replace("Rome", "Paris"), True),
     (ITEM.replace("friend", "neighbour"), True), (ITEM[:50], False), ("", False), (None, False)])
 def test_leaks(spark, text, leaks):
     docs = spark.createDataFrame([(1, text, "x"), (2, "Nothing of the kind is here at all.", "y")], "doc_id long, text string, item_id string")
@@ -65,6 +65,20 @@ def test_leaks(spark, text, leaks):
     assert decontaminate.remove_leaks(docs, benchmark).count() == 2 - leaks
 
 
+def leaking(spark, item, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    return sorted(r.doc_id for r in found.collect())
+
+
+@pytest.mark.parametrize("item,leaks,clean", [
+    ("What is 12 + 45 - 3 * 7?", ["So: what is 12 + 45 - 3 * 7? Tell me."], ["What is 1 + 2 - 4 * 9?", "What is 12?"]),
+    ("What is the sum of 12, 45, 7 and 9?", ["What is the sum of 12, 45, 7 and 9?", "What is the sum of 13, 5, 8 and 2?"], ["What is the sum of 3, 4 or more?"]),
+    ("Name three rivers.", ["First, name three rivers.", "name three rivers"], ["Name three", "Name two rivers.", ""])])
+def test_items_with_few_ordinary_words(spark, item, leaks, clean):
+    assert leaking(spark, item, leaks + clean) == list(range(len(leaks)))
+
+
 def test_slots_must_be_consistent(spark):
     item = "from 3 to 3 we go and then from 3 to 3 we return to the start of it"
     docs = spark.createDataFrame([(1, item.replace("3", "8")), (2, item.replace("3", "8", 2))], "doc_id long, text string")
