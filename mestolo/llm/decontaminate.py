@@ -27,16 +27,17 @@ UNITS = ("mm cm km ft yd mi miles mile metres meters metre meter mg kg lb lbs oz
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 #: Stands before a word that is capitalised although it follows a small letter, digit or comma: a name.
 NAME_MARK = "\uE000"
-NAME_START = r"([\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})"
+NAME_START = r"([\p{Ll}\p{N},;][\s\p{Z}]++)(?=\p{Lu}\p{Ll})"
 #: Stands before any other capitalised word: a name or the start of a sentence.
 OPENING_MARK = "\uE001"
+OPENING_START = r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{M}\p{N}\x{E000}])"
 #: Ends a word: all but letters, marks and digits; within a number also these: . , : /
 SEPARATOR = r"(?:[^\p{L}\p{M}\p{N}\x{E000}\x{E001}.,:/]|[.,:/](?![0-9]))+"
 
 
 def _words(text: Column) -> Column:
     named = F.regexp_replace(text, NAME_START, "$1" + NAME_MARK)
-    return F.split(F.lower(named), SEPARATOR)
+    return F.split(F.lower(F.regexp_replace(named, OPENING_START, OPENING_MARK)), SEPARATOR)
 
 
 def _item_words(text: Column) -> Column:

@@ -79,6 +79,14 @@ def test_items_with_few_ordinary_words(spark, item, leaks, clean):
     assert leaking(spark, item, leaks + clean) == list(range(len(leaks)))
 
 
+def test_names_in_any_place(spark):
+    # A made-up question.
+    item = "Marco has 12 red apples in a basket. Marco gives 5 of them to Anna. Anna eats one and then gives Marco two pears. How many apples has Marco now?"
+    renamed = item.replace("Marco", "Luca").replace("Anna", "Sofia")
+    same = [item, item.lower(), item.replace(" ", "\n"), renamed, renamed.replace(" ", "  "), renamed.replace("12", "30")]
+    assert leaking(spark, item, [*same, item.replace("Marco", "Luca", 2)]) == list(range(len(same)))
+
+
 def test_slots_must_be_consistent(spark):
     item = "from 3 to 3 we go and then from 3 to 3 we return to the start of it"
     docs = spark.createDataFrame([(1, item.replace("3", "8")), (2, item.replace("3", "8", 2))], "doc_id long, text string")
