@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mestolo.llm import chat, chat_reader, decontaminate, lattice_lm, pieces, quality, simhash, sketches, tokens, toxicity, url_filter
+from mestolo.llm import chat, chat_reader, decontaminate, fill_middle, lattice_lm, pieces, quality, simhash, sketches, tokens, toxicity, url_filter
 from mestolo.llm.common import read_table
 
 GOOD_QUALITY = 0.7
@@ -79,3 +79,15 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, also with other numbers, names and units."""
     return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def text_digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged to learn filling in, and whether its text can be rebuilt."""
+    cut = fill_middle.rearrange(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+                      text_digest(F.col("output")).alias("output_sha256"),
+                      text_digest(fill_middle.restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
