@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mestolo.llm import chat, chat_reader, decontaminate, fill_middle, lattice_lm, pieces, quality, simhash, sketches, tokens, toxicity, url_filter
+from mestolo.llm import chat, chat_reader, decontaminate, fill_middle, lattice_lm, periodic_runs, pieces, quality, simhash, sketches, tokens, toxicity, url_filter
 from mestolo.llm.common import read_table
 
 GOOD_QUALITY = 0.7
@@ -91,3 +91,17 @@ def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
                       text_digest(F.col("output")).alias("output_sha256"),
                       text_digest(fill_middle.restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with the most periods, and digests of runs and collapsed text."""
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text"))
+    # The quotient of two word counts is exact enough to tell any two exponents apart.
+    order = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"),
+                                                   (-r["period"]).alias("period"), r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"),
+                                                               r["period"].cast("string")), F.lit("\n")))
+    top = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.array_max(order).alias("top"),
+                       text_digest(F.array_join(lines, "")).alias("runs_sha256"), text_digest(F.col("collapsed")).alias("collapsed_sha256"))
+    return top.select("doc_id", "n_runs", (-F.col("top.start")).alias("start"), "top.length", (-F.col("top.period")).alias("period"),
+                      F.expr("1000 * top.length div -top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
