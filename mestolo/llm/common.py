@@ -37,14 +37,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+#: Whether Spark removes a query's shuffle files as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, job: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    ``free_shuffles`` gives back the disk that the shuffles took.
     """
     spark = df.sparkSession
     path = f"{new_run_dir(spark, job)}/data"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    try:
+        spark.conf.set(FREE_SHUFFLES, str(free_shuffles or before == "true").lower())
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mestolo.llm import chat, chat_reader, decontaminate, fill_middle, lattice_lm, periodic_runs, pieces, quality, simhash, sketches, tokens, toxicity, url_filter
+from mestolo.llm import chat, chat_reader, decontaminate, fill_middle, lattice_lm, periodic_runs, pieces, quality, repeated_text, simhash, sketches, tokens, toxicity, url_filter
 from mestolo.llm.common import read_table
 
 GOOD_QUALITY = 0.7
@@ -105,3 +105,10 @@ def run_digests(docs: DataFrame) -> DataFrame:
                        text_digest(F.array_join(lines, "")).alias("runs_sha256"), text_digest(F.col("collapsed")).alias("collapsed_sha256"))
     return top.select("doc_id", "n_runs", (-F.col("top.start")).alias("start"), "top.length", (-F.col("top.period")).alias("period"),
                       F.expr("1000 * top.length div -top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document already stands in earlier ones, and a digest of the rest."""
+    cut = repeated_text.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), text_digest(F.col("kept")).alias("kept_sha256"))
