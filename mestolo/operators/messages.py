@@ -53,22 +53,46 @@ def drop_lone_surrogate_escapes(json_text: Column) -> Column:
     Decoding such an escape would give a character UTF-8 cannot hold (Spark
     turns it into ``?``), so it is dropped before parsing, as the harvest does.
     """
-    return F.regexp_replace(F.regexp_replace(json_text, _LONE_HIGH, "$1"), _LONE_LOW, "$1")
+    # Few texts have such an escape, and looking for its first letters costs far less than the patterns.
+    suspect = F.contains(json_text, F.lit("\\ud")) | F.contains(json_text, F.lit("\\uD"))
+    return F.when(suspect, F.regexp_replace(F.regexp_replace(json_text, _LONE_HIGH, "$1"), _LONE_LOW, "$1")).otherwise(json_text)
 
 
-def as_member(json_text: Column) -> Column:
-    """An object with the text as its member ``r``: text after the value, which Spark's parser skips, then breaks the object."""
-    return F.concat(F.lit('{"r":'), json_text, F.lit("}"))
+def _between_marks(json_text: Column, mark: str) -> Column:
+    """``[text, mark]`` as the only member of an object.
+
+    Spark's parser stops after the first whole value and ignores what follows,
+    and an object takes members that the text smuggles in. Inside an array, text
+    that is not exactly one value breaks the syntax, changes the number of
+    elements or keeps the parser from reaching the mark.
+    """
+    return F.concat(F.lit('{"v":['), json_text, F.format_string(f",{mark}]}}", F.xxhash64(json_text)))
+
+
+def parse_object(json_text: Column, fields: str) -> Column:
+    """The text parsed as an object with ``fields`` (DDL); see :func:`parsed` and :func:`value_of`."""
+    return F.from_json(_between_marks(json_text, '{"_end":%d}'), f"v ARRAY<STRUCT<{fields}, _end BIGINT>>, _corrupt_record STRING",
+                       _PARSE_OPTIONS)
+
+
+def parsed(result: Column, json_text: Column) -> Column:
+    """Whether ``json_text`` is exactly one JSON object whose fields have the types given to ``parse_object``."""
+    return F.coalesce(result["_corrupt_record"].isNull() & (F.size(result["v"]) == 2) & value_of(result).isNotNull()
+                      & (F.get(result["v"], F.lit(1))["_end"] == F.xxhash64(json_text)), F.lit(False))
 
 
-def parse_strictly(json_text: Column, value_type: str) -> Column:
-    """The text as a JSON value of a type, as ``{r, _corrupt_record}``."""
-    return F.from_json(as_member(json_text), f"r {value_type}, _corrupt_record STRING", _PARSE_OPTIONS)
+def value_of(result: Column) -> Column:
+    return F.get(result["v"], F.lit(0))
 
 
-def parsed(result: Column) -> Column:
-    """Whether ``parse_strictly`` found a value of its type."""
-    return result["_corrupt_record"].isNull() & result["r"].isNotNull()
+def is_other_json(json_text: Column) -> Column:
+    """Whether the text is one JSON value but no object: an array, also with repeated names inside, or a scalar."""
+    arrays = F.from_json(_between_marks(json_text, '["%d"]'), "v ARRAY<ARRAY<STRING>>, _corrupt_record STRING", _PARSE_OPTIONS)
+    any_value = F.try_parse_json(_between_marks(json_text, "%d"))
+    mark = F.xxhash64(json_text)
+    is_array = arrays["_corrupt_record"].isNull() & (F.size(arrays["v"]) == 2) & (F.get(F.get(arrays["v"], F.lit(1)), F.lit(0)) == mark.cast("string"))
+    is_value = (F.try_variant_get(any_value, "$.v[1]", "bigint") == mark) & F.try_variant_get(any_value, "$.v[2]", "variant").isNull()
+    return F.coalesce(is_array, F.lit(False)) | F.coalesce(is_value, F.lit(False))
 
 
 def _vtype(v: Column) -> Column:
@@ -104,17 +128,19 @@ def decode_raw(messages: DataFrame, value_col: str = "value") -> DataFrame:
     text = raw.cast("string")
     clean = drop_lone_surrogate_escapes(text)
     df = messages.withColumn("_text", clean)
-    df = df.withColumn("_p", parse_strictly(F.col("_text"), f"STRUCT<{_RAW_WITH_MAP}>"))
-    p_ok = F.coalesce(parsed(F.col("_p")), F.lit(False))
+    df = df.withColumn("_p", parse_object(F.col("_text"), _RAW_WITH_MAP))
+    df = df.withColumn("_p", F.when(parsed(F.col("_p"), F.col("_text")), value_of(F.col("_p"))))
+    p_ok = F.col("_p").isNotNull()
     # Only values the map schema rejects are parsed again, field by field.
     df = df.withColumn("_q", F.when(raw.isNotNull() & ~p_ok,
-                                    parse_strictly(F.col("_text"), f"STRUCT<{_RAW_ALL_VARIANT}>")))
-    q_ok = F.coalesce(parsed(F.col("_q")), F.lit(False))
+                                    parse_object(F.col("_text"), _RAW_ALL_VARIANT)))
+    df = df.withColumn("_q", F.when(parsed(F.col("_q"), F.col("_text")), value_of(F.col("_q"))))
+    q_ok = F.col("_q").isNotNull()
     is_object = p_ok | q_ok
-    link_v = F.when(p_ok, F.col("_p.r.Link")).otherwise(F.col("_q.r.Link"))
-    steps_v = F.when(p_ok, F.col("_p.r.Steps")).otherwise(F.col("_q.r.Steps"))
-    nome_v = F.when(p_ok, F.col("_p.r.Nome")).otherwise(F.col("_q.r.Nome"))
-    ingr = F.col("_p.r.Ingredienti")
+    link_v = F.when(p_ok, F.col("_p.Link")).otherwise(F.col("_q.Link"))
+    steps_v = F.when(p_ok, F.col("_p.Steps")).otherwise(F.col("_q.Steps"))
+    nome_v = F.when(p_ok, F.col("_p.Nome")).otherwise(F.col("_q.Nome"))
+    ingr = F.col("_p.Ingredienti")
     has_obj = p_ok & ingr.isNotNull()
     entries_v = F.when(has_obj, F.map_entries(ingr))
     df = (df
@@ -129,13 +155,9 @@ def decode_raw(messages: DataFrame, value_col: str = "value") -> DataFrame:
                        | _vtype(e["value"]).startswith("OBJECT")
                        | (_vtype(e["value"]) == F.lit("BOOLEAN")))
     valid_utf8 = F.is_valid_utf8(text)
-    # Valid JSON that is not an object: an array (read as text elements, which
-    # tolerates repeated keys inside them) or a scalar.
     reason = (F.when(raw.isNull(), F.lit(NULL_VALUE))
               .when(~valid_utf8, F.lit(NOT_JSON))
-              .when(~F.col("_is_object") & (parsed(parse_strictly(F.col("_text"), "ARRAY<STRING>"))
-                                            | F.try_parse_json(as_member(F.col("_text"))).isNotNull()),
-                    F.lit(NOT_OBJECT))
+              .when(~F.col("_is_object") & is_other_json(F.col("_text")), F.lit(NOT_OBJECT))
               .when(~F.col("_is_object"), F.lit(NOT_JSON))
               .when(~_is_string(F.col("_link_v")), F.lit(MISSING_LINK))
               .when(~_is_string(F.col("_steps_v")), F.lit(MISSING_STEPS))
@@ -157,7 +179,7 @@ def decode_raw(messages: DataFrame, value_col: str = "value") -> DataFrame:
             .withColumn("entries", entries)
             .withColumn("has_ingredients_object", F.col("_has_obj"))
             .withColumn("is_object", F.col("_is_object"))
-            .withColumn("time_v", F.when(p_ok, F.col("_p.r.time")).otherwise(F.col("_q.r.time")))
+            .withColumn("time_v", F.when(p_ok, F.col("_p.time")).otherwise(F.col("_q.time")))
             .withColumn("reason", reason)
             .drop("_text", "_p", "_q", "_is_object", "_link_v", "_steps_v", "_nome_v",
                   "_entries_v", "_has_obj"))

@@ -17,7 +17,8 @@ def topic(spark, values):
 def test_raw_values(spark):
     cases = [(RECIPE, None), (f" {RECIPE}\n", None), (RECIPE + " junk", "not json"), (RECIPE + "{}", "not json"),
              (RECIPE.replace('"', "'"), "not json"), (RECIPE.replace('"1 g"', "NaN"), "not json"), ("[1]", "not an object"),
-             ("[1] junk", "not json"), ("null", "not an object"), ("7", "not an object"), ("", "not json")]
+             *((RECIPE + more, "not json") for more in ("}", "} junk", ',"z":1', f',"r":{RECIPE}', f",{RECIPE}", "]}", "] junk", f',{{"_end":1}}]}}', "\u0000")),
+             ("[1] junk", "not json"), ("[1],[2]", "not json"), ("1,2", "not json"), ("1] junk", "not json"), ('[{"a":1,"a":2}]', "not an object"), ("null", "not an object"), ("7", "not an object"), ("", "not json")]
     found = {r.offset: r.reason for r in validate_raw(topic(spark, [v for v, _ in cases])).collect()}
     assert [found[i] for i in range(len(cases))] == [reason for _, reason in cases]
 
@@ -25,6 +26,6 @@ def test_raw_values(spark):
 def test_cleaned_values(spark):
     entry = '{"Nome":"Sale","Peso":"1 g","Note":""}'
     values = ['{"Link":"l","Nome":"n","Ingredienti":%s}' % i for i in (f"[{entry}]", '"Sale"', entry, '["Sale"]')]
-    values += [values[0] + " junk", "[1]", "null"]
+    values += [values[0] + more for more in (" junk", "}", ',"z":1', f',"r":{values[0]}', f",{values[0]}", "]} junk")] + ["[1]", "null"]
     found = {r.offset: (r.is_object, r.Link, r.Ingredienti and len(r.Ingredienti)) for r in decode_cleaned(topic(spark, values)).collect()}
-    assert [found[i] for i in range(len(values))] == [(True, "l", 1)] + [(True, "l", None)] * 3 + [(False, None, None)] * 3
+    assert [found[i] for i in range(len(values))] == [(True, "l", 1)] + [(True, "l", None)] * 3 + [(False, None, None)] * 8
