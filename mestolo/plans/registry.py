@@ -82,13 +82,18 @@ def _index_jobs() -> dict[str, Job]:
 
 
 def _embedding_jobs() -> dict[str, Job]:
-    from mestolo.plans import embeddings
+    from mestolo.plans import embeddings, learning, similar
     return {
         "tokenize_steps": embeddings.tokenize_steps,
         "remove_stop_words": embeddings.remove_stop_words,
         "word_vocabulary": embeddings.word_vocabulary,
         "fit_word_vectors": embeddings.fit_word_vectors,
         "fit_step_embeddings": embeddings.fit_step_embeddings,
+        "canonical_recipes": learning.canonical_recipes,
+        "recipe_quantity_units": learning.recipe_quantity_units,
+        "ingredient_rules": similar.ingredient_rules,
+        "nearest_recipes_approx": similar.nearest_recipes_approx,
+        "recipe_groups": similar.recipe_groups,
     }
 
 
