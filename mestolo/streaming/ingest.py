@@ -4,35 +4,24 @@ record to the raw recipe topic, stamped with its event time.
 Files are read whole as they arrive (a harvest file is bounded), split into
 lines with their 0-based numbers, and each line that is a JSON object becomes
 one message with key ``recipe``. The event time is the record's own ISO-8601
-``time`` when it parses, else the ingest time; it is written into the
-record's ``time`` field and into the message timestamp.
+``time`` when it parses, else the ingest time, which is then added to the
+record. It is also the message's timestamp.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mestolo.operators.event_time import record_time
-from mestolo.sources.versioned import VersionedTable
-from mestolo.streaming.sinks import append_batch
-
-RECORDS_TABLE = T.StructType([
-    T.StructField("file", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("value_text", T.StringType()),
-    T.StructField("has_event_time", T.BooleanType()),
-    T.StructField("timestamp", T.TimestampType()),
-])
-LINE_REJECTS_TABLE = T.StructType([
-    T.StructField("file", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
+from mestolo.operators.messages import parse_object, parsed, value_of
+from mestolo.streaming.sinks import REJECTED, start_files
+
 INGEST_KEY = "recipe"
+RAW_TOPIC = "Recipes"
+#: What is kept of each message beside the topic's columns, and of each line that is no record.
+ORIGIN = "file string, line_no bigint, has_event_time boolean"
 
 
 def file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,51 +39,34 @@ def lines(files: DataFrame) -> DataFrame:
             .select("file", F.col("line_no").cast("long"), F.regexp_replace("line", r"\r$", "").alias("line")))
 
 
-def _stamped(line: Column, iso_time: Column) -> Column:
-    """The record text with ``time`` set: a last ``time`` member is added, which
-    readers that keep the last of repeated members take as the record's time."""
-    member = F.concat(F.lit('"time":"'), iso_time, F.lit('"'))
-    empty = line.rlike(r"^\s*\{\s*\}\s*$")
-    return F.when(empty, F.concat(F.lit("{"), member, F.lit("}"))).otherwise(
-        F.regexp_replace(line, r"\}\s*$", F.concat(F.lit(","), member, F.lit("}"))))
+def _with_time(line: Column, time: Column) -> Column:
+    """The record with a last member ``time``, which readers take if there is an unreadable one before it."""
+    member = F.concat(F.lit('"time":"'), F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"), F.lit('"}'))
+    return F.concat(F.regexp_replace(line, r"\}\s*\z", ""), F.when(line.rlike(r"\A\s*\{\s*\}\s*\z"), "").otherwise(","), member)
 
 
 def stamp_lines(numbered: DataFrame) -> DataFrame:
-    """Parse and stamp lines: ``file, line_no, line, is_object, has_event_time, event_time, value_text``."""
-    parsed = F.from_json("line", "time VARIANT, _corrupt_record STRING",
-                         {"columnNameOfCorruptRecord": "_corrupt_record"})
-    d = numbered.withColumn("_p", parsed)
-    is_object = F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()
-    own = record_time(F.col("_p.time"))
-    d = (d.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
-         .withColumn("_own", F.when(is_object, own))
-         .withColumn("has_event_time", F.col("_own").isNotNull())
-         .withColumn("event_time", F.coalesce(F.col("_own"), F.current_timestamp())))
-    iso = F.date_format(F.col("event_time"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-    return d.withColumn("value_text", _stamped(F.col("line"), iso)).drop("_p", "_own")
-
-
-def start_ingest(files: DataFrame, records: VersionedTable, rejects: VersionedTable,
-                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Publish accepted lines (``records`` holds the messages with their
-    origin) and write lines that are not JSON objects to ``rejects``."""
-    stamped = stamp_lines(lines(files))
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            ok = batch.where(F.col("is_object")).select(
-                "file", "line_no", F.lit(INGEST_KEY).alias("key"), "value_text", "has_event_time",
-                F.col("event_time").alias("timestamp"))
-            append_batch(records, ok, epoch_id)
-            append_batch(rejects, batch.where(~F.col("is_object")).select("file", "line_no", "line"), epoch_id)
-        finally:
-            batch.unpersist()
-    writer = stamped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "3 seconds"})).start()
-
-
-def as_messages(records: DataFrame) -> DataFrame:
-    """Published records in the raw topic's shape (``key, value, timestamp``)."""
-    return records.select(F.col("key").cast("binary").alias("key"),
-                          F.col("value_text").cast("binary").alias("value"), "timestamp")
+    """Lines as messages: ``value_text`` is the record with a readable time; ``rejected`` marks lines that are no JSON object."""
+    d = numbered.withColumn("_p", parse_object(F.col("line"), "time VARIANT"))
+    d = d.withColumn("_own", record_time(value_of(F.col("_p"))["time"]))
+    return d.select("file", "line_no", "line", (~parsed(F.col("_p"), F.col("line"))).alias(REJECTED), F.col("_own").isNotNull().alias("has_event_time"),
+                    F.coalesce("_own", F.current_timestamp()).alias("timestamp"),
+                    F.when(F.col("_own").isNotNull(), F.col("line")).otherwise(_with_time(F.col("line"), F.current_timestamp())).alias("value_text"))
+
+
+def as_messages(stamped: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
+    """Stamped lines with a topic's columns.
+
+    A broker numbers messages itself. In files, the partition and the upper
+    half of the offset are hashes of the file's name and the lower half is the
+    line number, so a replayed line gets the same place again.
+    """
+    offset = F.shiftleft(F.hash("file").bitwiseAND(0x7FFFFFFF).cast("long"), 32) + F.col("line_no")
+    return stamped.select(F.lit(INGEST_KEY).cast("binary").alias("key"), F.when(F.col(REJECTED), F.col("line")).otherwise(F.col("value_text")).cast("binary").alias("value"),
+                          F.lit(topic).alias("topic"), F.crc32(F.col("file").cast("binary")).bitwiseAND(0x7FFFFFFF).cast("int").alias("partition"), offset.alias("offset"),
+                          "timestamp", "file", "line_no", "has_event_time", REJECTED)
+
+
+def start_ingest(files: DataFrame, topic_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publish the records of new files to the topic kept under ``topic_path``; other lines are kept there as rejected."""
+    return start_files(as_messages(stamp_lines(lines(files))), topic_path, checkpoint, REJECTED, trigger)
