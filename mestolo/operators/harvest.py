@@ -167,3 +167,38 @@ def raw_recipe_columns(attached: DataFrame) -> DataFrame:
     ingr = F.map_from_entries(F.transform(collapsed, lambda e: F.struct(e["name"], e["qty"])))
     return attached.select("seq", "Nome", "Link", ingr.alias("Ingredienti"),
                            join_steps(F.col("steps")).alias("Steps"))
+
+
+NO_TITLE, NOT_FETCHED = "no title", "page not fetched"
+NAMELESS, NO_QUANTITY = "ingredient without a name", "null quantity"
+
+
+def publishable(attached: DataFrame) -> DataFrame:
+    """``seq, Nome, Link, Steps, Ingredienti, reason`` of listed cards with their pages' details.
+
+    ``Ingredienti`` is an array of ``{name, qty}`` in page order; a repeated
+    name keeps its first position and last quantity. ``reason`` is the first
+    that keeps a recipe from being published, null if none does.
+    """
+    entries = F.transform("ingredients", lambda e: F.struct(e["name"].alias("name"), strip_layout(e["qty"]).alias("qty")))
+    d = attached.withColumn("_nameless", F.exists("ingredients", lambda e: e["name"].isNull()))
+    d = d.withColumn("Ingredienti", F.when(~F.col("_nameless"), last_wins(entries)))
+    reason = (F.when(F.col("Nome").isNull(), F.lit(NO_TITLE)).when(F.col("steps").isNull(), F.lit(NOT_FETCHED))
+              .when(F.col("_nameless"), F.lit(NAMELESS)).when(F.exists("Ingredienti", lambda e: e["qty"].isNull()), F.lit(NO_QUANTITY)))
+    return d.select("seq", "Nome", "Link", join_steps(F.col("steps")).alias("Steps"), "Ingredienti", reason.alias("reason"))
+
+
+def changed_recipes(harvested: DataFrame, known: DataFrame) -> DataFrame:
+    """``Link, status, Nome, Steps, Ingredienti`` of harvested recipes that are ``new`` or ``changed``.
+
+    ``known`` has the current ``Steps`` and ``Ingredienti`` of each ``Link``.
+    Names of recipes aren't compared, as their suffixes depend on the crawl. A
+    link that is listed several times counts once, as listed first. Only hashes
+    of the known recipes are compared.
+    """
+    content = F.sha2(F.to_json(F.struct("Steps", "Ingredienti")), 256)
+    first = (harvested.groupBy("Link").agg(F.min_by(F.struct("Nome", "Steps", "Ingredienti"), "seq").alias("r"))
+             .select("Link", "r.*").withColumn("_new", content))
+    both = first.join(known.select("Link", content.alias("_old")), "Link", "left")
+    status = F.when(F.col("_old").isNull(), F.lit("new")).when(F.col("_old") != F.col("_new"), F.lit("changed"))
+    return both.withColumn("status", status).where(F.col("status").isNotNull()).select("Link", "status", "Nome", "Steps", "Ingredienti")

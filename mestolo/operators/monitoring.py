@@ -91,3 +91,15 @@ def latest_by_key(messages: DataFrame) -> DataFrame:
     return (messages.where(F.col("key").isNotNull())
             .groupBy("key").agg(latest.alias("l"))
             .select("key", F.col("l.offset").alias("offset"), F.col("l.value").alias("value")))
+
+
+def current_versions(recipes: DataFrame) -> DataFrame:
+    """For each ``Link`` the row with the latest timestamp; ties go to the larger partition, then offset.
+
+    A late message never wins, whatever order rows come in, and copies of a
+    row change nothing. Each task sends one row for a link, however often it
+    is delivered.
+    """
+    others = [c for c in recipes.columns if c != "Link"]
+    latest = F.max_by(F.struct(*others), F.struct("timestamp", "partition", "offset"))
+    return recipes.groupBy("Link").agg(latest.alias("r")).select("Link", *[F.col(f"r.{c}").alias(c) for c in others])

@@ -98,11 +98,15 @@ def _embedding_jobs() -> dict[str, Job]:
 
 
 def _stream_jobs() -> dict[str, Job]:
-    from mestolo.plans import streams
+    from mestolo.plans import project, streams
     return {
         "clean_recipes": streams.clean_recipes,
         "clean_recipe_stream": streams.clean_recipe_stream,
         "new_ingredient_stream": streams.new_ingredient_stream,
         "stream_ingredient_frequency": streams.stream_ingredient_frequency,
+        "current_recipes": streams.current_recipes,
+        "archive_raw_topic": streams.archive_raw_topic,
+        "publish_changed_recipes": project.publish_changed_recipes,
+        "harvest_to_dashboard": project.harvest_to_dashboard,
         "score_step_embeddings": streams.score_step_embeddings,
     }

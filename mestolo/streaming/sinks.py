@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mestolo.schemas import MESSAGE
-from mestolo.sources.versioned import VersionedTable
 
 DEFAULT_TRIGGER = {"processingTime": "3 seconds"}
 #: What was published, and what was turned away with a reason, are kept in two parts of a topic's folder.
@@ -48,8 +47,3 @@ def rejected(spark: SparkSession, path: str, columns: str) -> DataFrame:
     """What was turned away from the topic under ``path``: the given columns (DDL)."""
     rows = spark.read.schema(f"{columns}, {REJECTED} boolean").parquet(path)
     return rows.where(F.col(REJECTED)).drop(REJECTED)
-
-
-def append_batch(table: VersionedTable, batch: DataFrame, epoch_id: int) -> None:
-    """Append one micro-batch; a replay of the same batch id is skipped."""
-    table.append(batch, key=f"batch-{epoch_id}")
