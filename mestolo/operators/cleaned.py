@@ -81,3 +81,14 @@ def counted_names(ingredients: Column, limit: int = KEYWORD_LIMIT) -> Column:
 def with_counted_names(recipes: DataFrame, limit: int = KEYWORD_LIMIT) -> DataFrame:
     """Project recipes down to ``partition, offset, names`` before any shuffle."""
     return recipes.select("partition", "offset", counted_names(F.col("Ingredienti"), limit).alias("names"))
+
+
+def named_recipes(messages: DataFrame, limit: int = KEYWORD_LIMIT) -> DataFrame:
+    """``partition, offset, names`` of each cleaned recipe, with its distinct counted names.
+
+    Messages are reduced to their names before copies are dropped, so that is
+    all that the shuffle carries.
+    """
+    names = F.when(is_recipe(), counted_names(F.col("Ingredienti"), limit))
+    reduced = decode_deliveries(messages).select("topic", "partition", "offset", names.alias("names"))
+    return distinct_messages(reduced).where(F.col("names").isNotNull()).drop("topic")

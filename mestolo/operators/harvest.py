@@ -15,28 +15,24 @@ from mestolo.functions.text import join_steps, strip_layout
 from mestolo.operators.ingredients import last_wins
 
 
-def distinct_pages(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """Identical page rows once, without shuffling their HTML as a key.
-
-    Rows are compared on ``keys`` plus a SHA-256 of the HTML.
-    """
-    return (pages.withColumn("_h", F.sha2(F.col("html"), 256))
-            .dropDuplicates(keys + ["_h"]).drop("_h"))
+def distinct_pages(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """Parsed pages, identical rows once; ``page_hash`` stands for the HTML, which is not shuffled."""
+    return parsed.dropDuplicates([*keys, "page_hash"])
 
 
 def parsed_listing_pages(listing_pages: DataFrame) -> DataFrame:
-    """Listing page rows with ``cards`` and ``images`` (null for failed fetches)."""
+    """Listing pages with ``cards`` and ``images`` (null for failed fetches) and ``page_hash`` instead of their HTML."""
     p = listing_page_parts(F.col("html"))
-    return listing_pages.withColumn("_parts", p).select(
-        "*", F.col("_parts.cards").alias("cards"), F.col("_parts.images").alias("images")).drop("_parts")
+    return listing_pages.withColumns({"_parts": p, "page_hash": F.sha2("html", 256)}).select(
+        "*", F.col("_parts.cards").alias("cards"), F.col("_parts.images").alias("images")).drop("_parts", "html")
 
 
 def parsed_recipe_pages(recipe_pages: DataFrame) -> DataFrame:
-    """Recipe page rows with ``ingredients`` and ``steps`` (null for failed fetches)."""
+    """Recipe pages with ``ingredients`` and ``steps`` (null for failed fetches) and ``page_hash`` instead of their HTML."""
     p = recipe_page_parts(F.col("html"))
-    return recipe_pages.withColumn("_parts", p).select(
+    return recipe_pages.withColumns({"_parts": p, "page_hash": F.sha2("html", 256)}).select(
         "*", F.col("_parts.ingredients").alias("ingredients"),
-        F.col("_parts.steps").alias("steps")).drop("_parts")
+        F.col("_parts.steps").alias("steps")).drop("_parts", "html")
 
 
 def latest_fetch(pages: DataFrame, keys: list[str], require_html: bool = False) -> DataFrame:
@@ -47,17 +43,16 @@ def latest_fetch(pages: DataFrame, keys: list[str], require_html: bool = False)
     return src.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def crawl_extent(parsed_listing: DataFrame) -> DataFrame:
+def crawl_extent(listing_pages: DataFrame) -> DataFrame:
     """Per listing page number (latest fetch): ``listing, page_no, n_cards, cards, state``.
 
     ``state`` is ``kept`` for pages 1.. up to, not including, the first empty,
     failed or missing page, ``stale`` for later pages that hold cards, and
     ``after`` for the stop page and later pages without cards.
     """
-    latest = latest_fetch(parsed_listing.where(F.col("page_no") >= 1), ["listing", "page_no"])
+    latest = parsed_listing_pages(latest_fetch(listing_pages.where(F.col("page_no") >= 1), ["listing", "page_no"]))
     pages = latest.select("listing", "page_no",
-                          F.when(F.col("html").isNotNull(), F.size("cards")).cast("int").alias("n_cards"),
-                          "cards")
+                          F.when(F.col("page_hash").isNotNull(), F.size("cards")).cast("int").alias("n_cards"), "cards")
     bad = F.col("n_cards").isNull() | (F.col("n_cards") == 0)
     pages = pages.withColumn("_rn", F.row_number().over(Window.partitionBy("listing").orderBy("page_no")))
     # The first failed/empty page, or the first page number with no row.

@@ -24,11 +24,16 @@ def _recipe_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, RECIPE_PAGES)
 
 
+def _parsed_listing(spark: SparkSession, tables_dir: str, part: str) -> DataFrame:
+    """One part of each distinct listing page."""
+    keys = ["listing", "page_no", "url", "fetched_at"]
+    parsed = H.parsed_listing_pages(_listing(spark, tables_dir).where(F.col("html").isNotNull()))
+    return H.distinct_pages(parsed.select(*keys, "page_hash", part), keys)
+
+
 def extract_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recipe card's title and link on each distinct listing page row."""
-    pages = H.distinct_pages(_listing(spark, tables_dir).where(F.col("html").isNotNull()),
-                             ["listing", "page_no", "url", "fetched_at"])
-    parsed = H.parsed_listing_pages(pages)
+    parsed = _parsed_listing(spark, tables_dir, "cards")
     return (parsed.select("url", "fetched_at", F.posexplode("cards").alias("pos", "c"))
             .select("url", "fetched_at", F.col("pos").cast("int").alias("pos"),
                     F.col("c.title").alias("title"), F.col("c.Link").alias("Link")))
@@ -36,21 +41,20 @@ def extract_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_image_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lazily loaded image address of each card image on listing pages."""
-    pages = H.distinct_pages(_listing(spark, tables_dir).where(F.col("html").isNotNull()),
-                             ["listing", "page_no", "url", "fetched_at"])
-    parsed = H.parsed_listing_pages(pages)
+    parsed = _parsed_listing(spark, tables_dir, "images")
     return (parsed.select("url", "fetched_at", F.posexplode("images").alias("pos", "src"))
             .select("url", "fetched_at", F.col("pos").cast("int").alias("pos"), "src"))
 
 
-def _parsed_recipe_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = H.distinct_pages(_recipe_pages(spark, tables_dir).where(F.col("html").isNotNull()), _PAGE_KEYS)
-    return H.parsed_recipe_pages(pages)
+def _parsed_recipe_pages(spark: SparkSession, tables_dir: str, part: str) -> DataFrame:
+    """One part of each distinct recipe page."""
+    parsed = H.parsed_recipe_pages(_recipe_pages(spark, tables_dir).where(F.col("html").isNotNull()))
+    return H.distinct_pages(parsed.select(*_PAGE_KEYS, "page_hash", part), _PAGE_KEYS)
 
 
 def extract_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingredient names and raw quantity texts of recipe pages, in page order."""
-    parsed = _parsed_recipe_pages(spark, tables_dir)
+    parsed = _parsed_recipe_pages(spark, tables_dir, "ingredients")
     return (parsed.select("url", "fetched_at", F.posexplode("ingredients").alias("pos", "i"))
             .select("url", "fetched_at", F.col("pos").cast("int").alias("pos"),
                     F.col("i.name").alias("name"), F.col("i.qty").alias("qty")))
@@ -58,7 +62,7 @@ def extract_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step texts of recipe pages, one string per step container."""
-    return _parsed_recipe_pages(spark, tables_dir).select("url", "fetched_at", "steps")
+    return _parsed_recipe_pages(spark, tables_dir, "steps").select("url", "fetched_at", "steps")
 
 
 def strip_quantity_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +78,7 @@ def join_page_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _extent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.crawl_extent(H.parsed_listing_pages(_listing(spark, tables_dir)))
+    return H.crawl_extent(_listing(spark, tables_dir))
 
 
 def crawl_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +160,7 @@ def write_keyed_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The harvest written as sharded name-keyed objects, read back."""
     out = new_run_dir(spark, "write_keyed_catalogue")
     recipes, _ = harvest(spark, tables_dir)
-    C.write_keyed_catalogue(recipes, f"{out}/catalogue")
+    C.write_keyed_catalogue(recipes.persist(), f"{out}/catalogue")
     return C.read_keyed_catalogue(spark, f"{out}/catalogue")[0]
 
 

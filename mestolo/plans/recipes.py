@@ -14,6 +14,7 @@ from mestolo.operators import ingredients as I
 from mestolo.operators import messages as M
 from mestolo.operators import monitoring as MON
 from mestolo.operators.event_time import stamp
+from mestolo.session import new_run_dir
 from mestolo.sources.tables import INGREDIENT_MESSAGES, RECIPE_MESSAGES, read_table
 
 
@@ -29,14 +30,21 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decoded(spark, tables_dir).where(F.col("reason").isNull())
 
 
+def write_validated(validated: DataFrame, path: str) -> DataFrame:
+    """Write valid and rejected messages to the folders ``valid=true`` and ``valid=false`` of ``path``, and read both back."""
+    validated.write.partitionBy("valid").parquet(path)
+    columns = "partition int, offset bigint, valid boolean, reason string"
+    return validated.sparkSession.read.schema(columns).parquet(path).select("partition", "offset", "valid", "reason")
+
+
 def validate_raw_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct raw message with ``valid`` and its first rejection reason."""
-    return M.validate_raw(_raw(spark, tables_dir))
+    """Every distinct raw message with ``valid`` and its first rejection reason, written to an output for each."""
+    return write_validated(M.validate_raw(_raw(spark, tables_dir)), f"{new_run_dir(spark, 'validate_raw_recipes')}/messages")
 
 
 def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected raw messages per reason, with the first and last offsets."""
-    return M.rejects_by_reason(validate_raw_recipes(spark, tables_dir))
+    return M.rejects_by_reason(M.validate_raw(_raw(spark, tables_dir)))
 
 
 def last_wins_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mestolo.operators import reports as R
 from mestolo.operators.cleaned import (cleaned_recipes, decode_cleaned, keyword,
-                                       keyword_names, with_counted_names)
+                                       keyword_names, named_recipes)
 from mestolo.operators.messages import distinct_messages
 from mestolo.sources.tables import CLEANED_MESSAGES, read_table
 
@@ -29,7 +29,7 @@ def _recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _named(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_counted_names(_recipes(spark, tables_dir))
+    return named_recipes(read_table(spark, tables_dir, CLEANED_MESSAGES))
 
 
 def ingredient_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,21 +115,30 @@ def decode_cleaned_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_sample(spark: SparkSession, tables_dir: str, n: int | None = 1000) -> DataFrame:
     """The first ``n`` cleaned messages by ``(offset, partition)``, decoded; all of them if ``n`` is None.
 
-    The limit is pushed below the JSON decoding, so only ``n`` values are parsed.
+    Only their values are shuffled and parsed.
     """
-    msgs = distinct_messages(read_table(spark, tables_dir, CLEANED_MESSAGES))
-    first = msgs if n is None else msgs.orderBy("offset", "partition").limit(n)
-    dec = decode_cleaned(first.where(F.col("value").isNotNull()))
-    nulls = first.where(F.col("value").isNull()).select(
-        "topic", "partition", "offset", "timestamp",
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          (("Link", "string"), ("Steps", "string"), ("Nome", "string"),
-           ("Ingredienti", "array<struct<Nome:string,Peso:string,Note:string>>"))],
-        F.lit(False).alias("is_object"))
-    return dec.unionByName(nulls).select("partition", "offset", "Link", "Steps", "Nome", "Ingredienti")
+    return first_messages(spark, tables_dir, n, "partition", "offset", "Link", "Steps", "Nome", "Ingredienti")
+
+
+def first_messages(spark: SparkSession, tables_dir: str, n: int | None, *columns: str) -> DataFrame:
+    """``columns`` of the first ``n`` cleaned messages; those without a value or a JSON object are all null.
+
+    Only message ids are sorted to find the last one wanted; the scan then
+    skips what lies beyond its offset, and only what is left is decoded.
+    """
+    messages = read_table(spark, tables_dir, CLEANED_MESSAGES)
+    if n is not None:
+        last = (messages.select("offset", "partition", "topic").distinct().orderBy("offset", "partition", "topic").limit(n)
+                .agg(F.max(F.struct("offset", "partition"))).first()[0])
+        if last is None:
+            return decode_cleaned(messages).select(*columns)
+        messages = messages.where((F.col("offset") <= last["offset"])
+                                  & ((F.col("offset") < last["offset"]) | (F.col("partition") <= last["partition"])))
+    decoded = decode_cleaned(messages).select(*columns)
+    empty = distinct_messages(messages.where(F.col("value").isNull()))
+    return decoded.unionByName(empty.select(*[c for c in columns if c in empty.columns]), allowMissingColumns=True)
 
 
 def preview_recipes(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """A few decoded cleaned recipes for a quick look."""
-    return decode_cleaned_recipes(spark, tables_dir).select(
-        "partition", "offset", "Link", "Steps", "Nome").limit(n)
+    return first_messages(spark, tables_dir, 2 * n, "partition", "offset", "Link", "Steps", "Nome", "is_object").where("is_object").drop("is_object").limit(n)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mestolo.operators.messages import parse_object, parsed, value_of
 from mestolo.schemas import RAW_RECIPE
 
 RECIPES_PER_SHARD = 1000
@@ -24,7 +25,6 @@ _MEMBER = T.StructType([
     T.StructField("Ingredienti", T.MapType(T.StringType(), T.StringType())),
     T.StructField("Steps", T.StringType()),
 ])
-CATALOGUE = T.MapType(T.StringType(), _MEMBER)
 
 
 def _by_seq(a, b):
@@ -56,19 +56,21 @@ def write_keyed_catalogue(recipes: DataFrame, path: str, per_shard: int = RECIPE
 def read_keyed_catalogue(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(recipes, corrupt_files)`` from name-keyed catalogue files.
 
-    Each file is read whole and parsed as one object; every member becomes a
-    row with its key as ``Nome``. A file that is not one JSON object is
-    reported in ``corrupt_files`` and gives no rows.
+    Each file is read whole; every member of its object becomes a row with its
+    key as ``Nome``. A field that is missing or of another kind is null, and so
+    are all fields of a member that is no object. A file that is not exactly one
+    JSON object is reported in ``corrupt_files`` and gives no rows.
     """
     files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
-             .select(F.col("_metadata.file_path").alias("file"),
-                     F.from_json("value", CATALOGUE).alias("doc")))
-    files = files.persist()
-    recipes = (files.where(F.col("doc").isNotNull())
-               .select(F.explode("doc").alias("Nome", "r"))
-               .select("Nome", "r.Link", "r.Ingredienti", "r.Steps"))
-    corrupt = files.where(F.col("doc").isNull()).select("file")
-    return recipes, corrupt
+             .select(F.col("_metadata.file_path").alias("file"), "value"))
+    # As the one field of an object, the catalogue's own parse must be whole for the file to count.
+    whole = F.concat(F.lit('{"doc":'), F.col("value"), F.lit("}"))
+    files = files.withColumn("p", parse_object(whole, "doc MAP<STRING, STRING>"))
+    files = files.select("file", F.when(parsed(F.col("p"), whole) & parsed(parse_object(F.col("value"), "_none STRING"), F.col("value")),
+                                        value_of(F.col("p"))["doc"]).alias("doc")).persist()
+    members = files.where(F.col("doc").isNotNull()).select(F.explode("doc").alias("Nome", "member"))
+    recipes = members.select("Nome", F.from_json("member", _MEMBER).alias("r")).select("Nome", "r.Link", "r.Ingredienti", "r.Steps")
+    return recipes, files.where(F.col("doc").isNull()).select("file")
 
 
 def write_recipe_arrays(recipes: DataFrame, path: str, per_shard: int = RECIPES_PER_SHARD) -> None:

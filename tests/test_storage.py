@@ -42,3 +42,14 @@ def test_catalogue_and_arrays_round_trip(spark, sf001):
     for df in (C.read_recipe_arrays(spark, f"{root}/arrays"), C.read_jsonl(spark, f"{root}/lines")):
         got = sorted((r["Nome"], r["Link"], tuple(r["Ingredienti"].items()), r["Steps"]) for r in df.collect())
         assert got == want
+
+
+def test_catalogues_with_faults(spark, tmp_path):
+    # Made-up files: odd members, text after the object, an array, a truncated object.
+    good = '{"Pane":{"Link":"l","Steps":"s","Ingredienti":{"Sale":"1 g","Acqua":"2"}},"Odd":7,"Half":{"Link":"h","Steps":["x"]}}'
+    for name, text in {"good": good, "junk": good + " junk", "more": good + ',"z":{}', "two": good + good, "array": "[1]", "cut": good[:40], "null": "null"}.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    rows, corrupt = C.read_keyed_catalogue(spark, str(tmp_path))
+    found = {r.Nome: (r.Link, r.Ingredienti and list(r.Ingredienti.items())) for r in rows.collect()}
+    assert found == {"Pane": ("l", [("Sale", "1 g"), ("Acqua", "2")]), "Odd": (None, None), "Half": ("h", None)}
+    assert {r.file.split("/")[-1] for r in corrupt.collect()} == {"junk.json", "more.json", "two.json", "array.json", "cut.json", "null.json"}
