@@ -105,7 +105,7 @@ def _covered(window: int) -> Column:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
-               similarity: float = SIMILARITY) -> DataFrame:
+               similarity: float = SIMILARITY, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """(doc_id, item_id, coverage) for every document that holds a benchmark item.
 
     ``coverage`` is the share of the item's windows found in the document, at
@@ -114,6 +114,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     are items made of little but numbers, names and units. Texts that are null
     or have no words match nothing. Equal items are all reported; a repeated
     document is reported once.
+
+    Windows of up to ``broadcast_windows`` are sent to every task. Those of a
+    larger benchmark are joined by their hashes alone, and only documents that
+    share one are read again for their words.
     """
     items = benchmark.select("item_id", _item_words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0).distinct()
     items = items.select("*", F.xxhash64("item_words").alias("item_key"), F.size("item_words").alias("item_size"),
@@ -125,7 +129,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     by_template = (ordinary >= LEAST_ORDINARY) & (F.col("item_size") >= window)
     seeds = seeds.select("item_id", "item_key", "item_size", F.col("at").alias("item_at"), F.explode(F.array_distinct(F.array(
         _hash("plain", window), F.when(by_template, _hash("template", window)).otherwise(_hash("plain", window))))).alias("hash"))
-    if seeds.count() <= BROADCAST_WINDOWS:
+    few = seeds.count() <= broadcast_windows
+    if few:
         items, seeds = F.broadcast(items), F.broadcast(seeds)
 
     words = _hashed(docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words")), "words")
@@ -133,10 +138,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     spread = words.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
     plain, template = _hash("plain", window), _hash("template", window)
     hashes = F.array(plain, template, *(_hash("plain", n) for n in short))
-    spread = spread.select("doc_id", "words", "at", F.explode(hashes if short else F.when(plain == template, F.array(plain)).otherwise(hashes)).alias("hash"))
+    document = ["doc_id", "words"] if few else ["doc_id", F.xxhash64("words").alias("words_key")]
+    spread = spread.select(*document, "at", F.explode(hashes if short else F.when(plain == template, F.array(plain)).otherwise(hashes)).alias("hash"))
     shift = F.col("at") - F.col("item_at")
     passage = F.transform(F.sequence(F.lit(0), F.col("item_size") - 1), lambda k: F.get("words", shift + k))
-    passages = spread.join(seeds, "hash").select("doc_id", "item_id", "item_key", passage.alias("passage")).distinct()
+    met = spread.join(seeds, "hash")
+    if not few:
+        texts = words.select(F.struct("doc_id", F.xxhash64("words")).alias("document"), "words")
+        met = met.withColumn("document", F.struct("doc_id", "words_key")).join(texts, "document")
+    passages = met.select("doc_id", "item_id", "item_key", passage.alias("passage")).distinct()
     # A word put in or left out moves the rest of an item, so its windows may lie in several passages.
     found = passages.join(items, ["item_id", "item_key"]).withColumn("covered", _covered(window)).select(
         "doc_id", "item_id", "item_key", "item_windows", "covered.apart", F.explode("covered.windows").alias("item_at"))
@@ -146,5 +156,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold no benchmark item; rows without an id stay."""
-    leaks = find_leaks(docs, benchmark, doc_id, text).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaks, docs[doc_id] == F.col("leaking_id"), "left_anti")
+    leaks = find_leaks(docs, benchmark, doc_id, text).select(F.col("doc_id").alias(doc_id)).distinct()
+    return docs.join(leaks, doc_id, "left_anti").select(*docs.columns)

@@ -65,6 +65,21 @@ def test_leaks(spark, text, leaks):
     assert decontaminate.remove_leaks(docs, benchmark).count() == 2 - leaks
 
 
+def test_large_benchmarks_join_by_hash_alone(spark):
+    texts = [ITEM, f"Before. {ITEM} After.", ITEM.replace("120", "75.5"), ITEM[:50], None, "", ITEM]
+    docs = spark.createDataFrame([(i if i != 6 else None, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, leaking_id string")
+    benchmark = spark.createDataFrame([(7, ITEM), (8, "Name three rivers.")], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, benchmark, broadcast_windows=0)
+    assert sorted(found.collect(), key=str) == sorted(decontaminate.find_leaks(docs, benchmark).collect(), key=str) and found.count() == 4
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = decontaminate.find_leaks(docs, benchmark, broadcast_windows=0)._jdf.queryExecution().explainString(formatted)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    sent = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(hash#", plan)
+    assert len(sent) == 2 and not any("words#" in columns for columns in sent)
+    assert decontaminate.remove_leaks(docs, benchmark).columns == docs.columns
+
+
 def leaking(spark, item, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = decontaminate.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
@@ -132,6 +147,14 @@ def test_conversations_read_back(spark):
         assert (rows[i].loss_chars, rows[i].loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_one_of_each_group_stays(spark, sf001):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(5, text, "a"), (5, text, "a"), (3, text, "b"), (9, "something else", "c"), (9, "something else", "c"), (None, text, "d"), (8, None, "e")],
+                                 "doc_id long, text string, copy_id string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001)
+    assert kept.columns == docs.columns and sorted((r.doc_id or 0, r.copy_id) for r in kept.collect()) == [(0, "d"), (3, "b"), (8, "e"), (9, "c")]
+
+
 def test_pipeline_filters(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     kept = docs
