@@ -28,9 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """Keep the document with the smallest id of each group of near-duplicates, once if its row is repeated."""
+    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        docs = docs.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
