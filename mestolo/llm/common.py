@@ -16,17 +16,21 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 class BoundedCache(dict):
-    """Remembers ``compute(key)``; forgets everything once ``limit`` keys are held.
+    """Remembers ``compute(key)`` of short keys; forgets everything once ``limit`` keys are held.
 
-    The limit bounds a task's memory and never changes a result.
+    Both limits bound a task's memory and never change a result.
     """
 
+    LONGEST_KEY = 64
+
     def __init__(self, compute: Callable, limit: int = 200_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
 
     def __missing__(self, key):
+        if len(key) > self.LONGEST_KEY:
+            return self.compute(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.compute(key)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
@@ -30,7 +30,7 @@ UNITS = [re.compile(p) for p in (r"\n| *[^ \n]+| +", r" *[^ ]+| +", r"(?s).+")]
 
 
 class PieceCodec:
-    """Encodes text to the piece ids with the highest total score, and back.
+    """Encodes text to the piece ids with the highest total score.
 
     Of equal scores the longest last piece wins. A space is put before the
     text, as the vocabulary marks word starts with it, and taken off again
@@ -46,8 +46,6 @@ class PieceCodec:
         self.single = {text for text, _, _ in pieces if len(text) == 1}
         self.single_bytes = single_bytes
         self.byte_score = round(min((s for _, _, s in pieces), default=0.0)) - BYTE_PENALTY
-        self.text_of = {i: text.encode() for text, i, _ in pieces}
-        self.text_of |= {i: bytes([b]) for b, i in enumerate(single_bytes)}
         # Where no piece reaches across, a text can be cut without changing its best encoding.
         self.units = next(u for u in UNITS if all(len(u.findall(text)) == 1 for text, _, _ in pieces))
         self.ids_of = BoundedCache(self._unit_bytes, 400_000)
@@ -87,7 +85,15 @@ class PieceCodec:
             return np.empty(0, np.int32)
         return np.frombuffer(b"".join(map(self.ids_of.__getitem__, self.units.findall(" " + text))), np.int32)
 
-    def decode(self, ids: Sequence[int]) -> str:
+
+class PieceDecoder:
+    """Text from piece ids; needs the pieces' texts only, no automaton."""
+
+    def __init__(self, pieces: Sequence[tuple[str, int, float]], single_bytes: Sequence[int]):
+        self.text_of = {i: text.encode() for text, i, _ in pieces}
+        self.text_of |= {i: bytes([b]) for b, i in enumerate(single_bytes)}
+
+    def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.text_of.__getitem__, ids)).decode()[1:]
 
 
@@ -118,7 +124,7 @@ def decode_pieces(encoded: DataFrame, ids: str = "piece_ids", out: str = "text",
 
     @arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(*vocab)
+        codec = PieceDecoder(*vocab)
         for batch in batches:
             yield pa.array([codec.decode(x.values.to_pylist()) if x.is_valid and len(x) else "" for x in batch], pa.string())
 

@@ -9,6 +9,7 @@ piece is ever built.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import deque
 from collections.abc import Iterable, Iterator
 
@@ -19,8 +20,10 @@ from pyspark.sql.functions import arrow_udf
 
 from mestolo.llm.common import BoundedCache, load_pieces
 
-#: A run of letters, digits and underscores, or one other visible character.
-WORDS = re.compile(r"\w+|[^\w\s]")
+#: Accents and vowel signs that are characters of their own and belong to the letter before them.
+MARKS = "".join(c for c in map(chr, range(0x300, 0x1F000)) if unicodedata.category(c)[0] == "M")
+#: A run of letters with their marks, digits and underscores, or one other visible character.
+WORDS = re.compile(rf"\w[\w{MARKS}]*|[^\w\s]")
 
 START, CONTINUE = 0, 1
 

@@ -28,7 +28,7 @@ LOOK_ALIKES = ("авекмнорстухіјѕԁɡαβεικνορτυχ",
 #: Digits and signs written for the letters below them.
 SUBSTITUTES = ("013457@$",
                "oieastas")
-#: Harmless phrases that hold a word which is often an insult.
+#: Harmless phrases, or their plurals, that hold a word which is often an insult.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "trash collection", "clown fish", "circus clown", "pond scum",
               "soap scum", "stupid mistake")
 #: Stands between words: white space and punctuation that spells no letter.
@@ -37,11 +37,19 @@ FOLD = str.maketrans(LOOK_ALIKES[0] + SUBSTITUTES[0] + BREAKS, LOOK_ALIKES[1] +
 SHORTEST, LONGEST = 3, 20
 #: Words added to each text's length, so that one hit in a very short text is no certainty.
 EXTRA_WORDS = 10
+#: Different words taken from a document to learn terms; longer ones give those with the smallest hashes.
+MOST_WORDS = 2000
 
 
 def fold(text: str) -> str:
-    """Lower case without disguises; a space before the first and after the last word."""
-    return f" {text.lower().translate(FOLD)} "
+    """Lower case without disguises; one space before every word and after the last."""
+    return " ".join(["", *text.lower().translate(FOLD).split(), ""])
+
+
+def word_beginnings(text: str) -> list[str]:
+    """The different words of a text, as far as terms can tell them apart: a bounded number of bounded length."""
+    words = {word[:LONGEST] for word in fold(text).split()}
+    return heapq.nsmallest(MOST_WORDS, words, key=lambda w: (zlib.crc32(w.encode("utf-8", "replace")), w)) if len(words) > MOST_WORDS else sorted(words)
 
 
 @dataclass
@@ -59,7 +67,8 @@ class Lexicon:
         for term, weight in self.weights.items():
             self.automaton.add_word(" " + term, (len(term), weight))
         for phrase in self.exceptions:
-            self.automaton.add_word(fold(phrase), (len(phrase) + 1, None))
+            for form in (fold(phrase), fold(phrase + "s")):
+                self.automaton.add_word(form, (len(form) - 1, None))
         if len(self.automaton):
             self.automaton.make_automaton()
 
@@ -67,14 +76,14 @@ class Lexicon:
         """Summed weight of the hits for each word of the text; at one place only the heaviest term counts."""
         folded = fold(text)
         hits: dict[int, float] = {}
-        excused = []
+        excused: set[int] = set()
         for end, (length, weight) in self.automaton.iter(folded) if len(self.automaton) else ():
             if weight is None:
-                excused.append((end - length, end))
+                excused.update(range(end - length, end))
             else:
                 hits[end - length] = max(weight, hits.get(end - length, 0.0))
-        total = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in excused))
-        return total / (folded.count(" ") + EXTRA_WORDS) if total else 0.0
+        total = sum(w for at, w in hits.items() if at not in excused)
+        return total / (folded.count(" ") - 1 + EXTRA_WORDS) if total else 0.0
 
     def score(self, rate: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * math.log1p(100 * rate) + self.offset))))
@@ -134,24 +143,34 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", text
     """Learn from at most ``max_documents`` labelled documents, drawn by a hash of their id.
 
     ``labels`` has doc_id and the label (1 toxic, 0 not); rows without either
-    are left out. The folded texts of the drawn documents come to Spark's
-    driver as one Arrow table.
+    are left out. Only a bounded list of words of each drawn document and its
+    rate come to Spark's driver. Without labels of both kinds the lexicon is
+    empty, and every text gets the same low score.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
 
     @arrow_udf("string")
-    def folded(texts: pa.Array) -> pa.Array:
-        return pa.array([fold(t.as_py() or "") for t in texts], pa.string())
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([" ".join(word_beginnings(t.as_py() or "")) for t in texts], pa.string())
 
-    table = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(drawn), "doc_id").select("label", folded("text").alias("text")).toArrow()
+    labelled = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(drawn), "doc_id")
+    table = labelled.select("label", words("text").alias("words")).toArrow()
     toxic = [label == 1 for label in table.column("label").to_pylist()]
-    texts = lambda: (t.as_py() for t in table.column("text"))
     if len(set(toxic)) < 2:
-        raise ValueError("both toxic and other labelled documents are needed")
-    lexicon = Lexicon(select_terms(texts(), toxic), tuple(exceptions))
-    rates = np.array([lexicon.rate(t) for t in texts()])
-    inputs, label_of = np.stack([np.log1p(100 * rates), np.ones(len(rates))], 1), np.array(toxic, float)
+        return Lexicon({}, tuple(exceptions))
+    lexicon = Lexicon(select_terms((t.as_py() for t in table.column("words")), toxic), tuple(exceptions))
+    terms = dict(lexicon.weights), tuple(lexicon.exceptions)
+
+    @arrow_udf("double")
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Lexicon(*terms)
+        for batch in batches:
+            yield pa.array([own.rate(t.as_py() or "") for t in batch], pa.float64())
+
+    rated = labelled.select("label", rate("text").alias("rate")).toArrow()
+    rates, toxic = rated.column("rate").to_numpy(), rated.column("label").to_numpy() == 1
+    inputs, label_of = np.stack([np.log1p(100 * rates), np.ones(len(rates))], 1), toxic.astype(float)
     weights = np.zeros(2)
     for _ in range(40):
         p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))

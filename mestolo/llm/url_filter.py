@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mestolo.llm.common import stored
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: The filters go to all tasks inside the plan, so the listed keys are bounded.
+#: The filters go to all tasks inside the plan, so longer lists of rules are joined instead.
 MAX_LISTED = 100_000
 
 
@@ -27,10 +27,14 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), CAPITALS, SMALL), part(2)
 
 
-def rule_keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """Every rule that could fit a URL, the longest first: each host ending with each path beginning of the given lengths."""
-    labels = F.split(host, r"\.")
-    endings = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def rule_keys(host: Column, path: Column, path_lengths: list[int], most_labels: int) -> Column:
+    """Every rule that could fit a URL, the longest first.
+
+    These are the host endings of at most ``most_labels`` labels, each with
+    every path beginning of the given lengths.
+    """
+    endings = F.transform(F.sequence(F.lit(1), F.least(F.lit(most_labels), F.size(F.split(host, r"\.")))),
+                          lambda n: F.call_function("substring_index", host, F.lit("."), -n))
     beginnings = F.filter(F.lit(path_lengths), lambda n: n <= F.length(path))
     keys = F.flatten(F.transform(endings, lambda h: F.transform(
         beginnings, lambda n: F.struct((-F.length(h) - n).alias("order"), F.concat(h, F.substring(path, F.lit(1), n)).alias("key")))))
@@ -78,26 +82,40 @@ class BloomCascade:
         return result
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url: str = "url", default: str = "allow") -> DataFrame:
+def joined_rules(parsed: DataFrame, rules: DataFrame, keys: Column) -> DataFrame:
+    """``parsed`` with the longest fitting rule and its verdict, by a join of the different hosts and paths with the rules."""
+    places = parsed.select("host", "path").distinct()
+    fitting = (places.select("host", "path", F.posexplode(keys).alias("at", "key")).join(rules.select("key", "verdict"), "key")
+               .groupBy("host", "path").agg(F.min_by(F.struct("key", "verdict"), "at").alias("found")))
+    return parsed.join(fitting, ["host", "path"], "left").select(
+        *parsed.columns, F.col("found.key").alias("rule"), F.col("found.verdict").alias("verdict"))
+
+
+def filter_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url: str = "url", default: str = "allow",
+                max_listed: int = MAX_LISTED) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row.
 
     ``rules`` has host, path and verdict ("allow" or "block"), each host and
     path once. A rule fits its host and all subdomains where the path starts
     with the rule's; the longest wins. Without a rule, ``rule`` is null and
     the verdict is ``default``. Null and malformed URLs have an empty host and
-    path. Repeated rows are all returned.
+    path. Repeated rows are all returned. More than ``max_listed`` rules are
+    joined with the URLs, with the same result.
     """
-    rules = rules.select(F.concat(F.translate("host", CAPITALS, SMALL), "path").alias("key"), F.length("path").alias("n"), "verdict").distinct()
-    if rules.count() > MAX_LISTED:
-        raise ValueError(f"more than {MAX_LISTED} rules; use a join for lists of that size")
-    lengths = sorted(r.n for r in rules.select("n").distinct().collect())
+    rules = rules.select(F.concat(F.translate("host", CAPITALS, SMALL), "path").alias("key"), F.length("path").alias("n"),
+                         F.size(F.split("host", r"\.")).alias("labels"), "verdict").distinct()
+    listed, most_labels, lengths = rules.agg(F.count("*"), F.max("labels"), F.sort_array(F.collect_set("n"))).first()
     host, path = url_parts(F.col(url))
     parsed = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
-    asked = parsed.select("host", "path").distinct().select(F.explode(rule_keys(F.col("host"), F.col("path"), lengths)).alias("key"))
+    keys = rule_keys(F.col("host"), F.col("path"), lengths, most_labels or 1)
+    if listed > max_listed:
+        found = joined_rules(parsed, rules, keys)
+        return found.select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
+    asked = parsed.select("host", "path").distinct().select(F.explode(keys).alias("key"))
     known = stored(asked.select("key", F.lit(None).cast("string").alias("verdict")).union(rules.select("key", "verdict"))
                    .groupBy("key").agg(F.max("verdict").alias("verdict")), "url-keys")
     allowed, blocked = (BloomCascade(known.select("key", F.coalesce(F.col("verdict") == v, F.lit(False)).alias("listed"))) for v in ("allow", "block"))
-    fitting = F.filter(rule_keys(F.col("host"), F.col("path"), lengths), lambda key: allowed.contains(key) | blocked.contains(key))
+    fitting = F.filter(keys, lambda key: allowed.contains(key) | blocked.contains(key))
     found = parsed.withColumn("rule", F.get(fitting, F.lit(0)))
     verdict = F.when(F.col("rule").isNull(), default).when(blocked.contains(F.col("rule")), "block").otherwise("allow")
     return found.select("page_id", "host", "path", "rule", verdict.alias("verdict"))

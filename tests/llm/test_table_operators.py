@@ -109,18 +109,29 @@ def test_slots_must_be_consistent(spark):
     assert [r.doc_id for r in found.collect()] == [1]
 
 
-def test_url_verdicts(spark):
+@pytest.mark.parametrize("max_listed", [100, 0])
+def test_url_verdicts(spark, max_listed):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     urls = [None, "", "no url", "https://example.com", "http://A.Example.COM/en/x?q#f", "http://www.example.com/en/", "http://badexample.com/en/",
             "x://net/es/1", "x://a.net/ES/1", "http://example.com/e", "a://b://c.com/", *(f"http://h{i}.example.com/en/{i}" for i in range(300))]
+    urls.append("http://" + "a." * 30_000 + "example.com/en/")
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
-    for row in url_filter.filter_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect():
+    judged = url_filter.filter_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"), max_listed=max_listed).collect()
+    assert sorted(r.page_id for r in judged) == list(range(len(urls)))
+    for row in judged:
         parts = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", urls[row.page_id] or "")
         host, path = (parts[1].lower(), parts[2]) if parts else ("", "")
         fitting = [(len(h + p), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
         assert (row.host, row.path, row.rule, row.verdict) == (host, path, *(max(fitting)[1:] if fitting else (None, "allow")))
 
 
+def test_urls_without_pages_or_rules(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/")], "page_id long, url string")
+    none = spark.createDataFrame([], "host string, path string, verdict string")
+    assert [tuple(r) for r in url_filter.filter_urls(pages, none).collect()] == [(1, "a.com", "/", None, "allow")]
+    assert url_filter.filter_urls(pages.limit(0), none).count() == 0
+
+
 @given(st.lists(st.sampled_from([*chat.CONTROLS, chat.SHIELD, "<", "|", "s>", "[", "INST]", "a"])).map("".join))
 def test_escaping_is_reversible(text):
     escaped = chat.escape(text)

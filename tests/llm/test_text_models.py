@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -59,6 +59,10 @@ def test_words_without_an_opening_piece_count_in_full(spark):
     assert counts[0] >= 3 and counts[1] > 200 and counts[2] == 1 + 5 * 4
 
 
+def test_marks_stay_with_their_letters():
+    assert tokens.WORDS.findall("cafe\u0301s हिन्दी, a_1\u00a0☺\ufe0f") == ["cafe\u0301s", "हिन्दी", ",", "a_1", "☺", "\ufe0f"]
+
+
 def test_token_counts_of_odd_rows(spark):
     counts = {r.doc_id: r.n_tokens for r in tokens.count_tokens(frame(spark)).collect()}
     assert len(counts) == len(TEXTS) and counts[0] == counts[1] == counts[2] == 0 and counts[3] == 1
@@ -71,7 +75,7 @@ def test_encoding_has_the_best_score(scores, text):
     listed = [(p, 300 + i, float(s)) for i, (p, s) in enumerate(scores.items())]
     codec = pieces.PieceCodec(listed, list(range(256)))
     ids = codec.encode(text).tolist()
-    assert codec.decode(ids) == text
+    assert pieces.PieceDecoder(listed, list(range(256))).decode(ids) == text
     value = {i: s for _, i, s in listed}
     options = [sum(scores[p] for p in way) for way in segmentations(" " + text, scores)]
     if options and all(c in scores for c in " " + text):
@@ -144,6 +148,8 @@ def test_toxicity_of_disguised_words(spark):
     assert rate("You 1d10t!") == rate("you іdiоt!") == rate("You idiots!") > 0 == rate("a fine day")
     assert rate("put it in the trash can") == 0 < rate("put it in the trash")
     assert rate("idiot") > rate("idiot " + "fine " * 500)
+    assert rate("you idiot") == rate("you  idiot" + " ." * 3000)
+    assert rate("two trash  cans") == rate("a trash can, a trash-can") == 0 < rate("that trash candidate")
     docs = frame(spark, [f"fine word{i} and more " + "snarg " * (i % 3 == 0) for i in range(150)])
     labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
     learned = toxicity.learn_lexicon(docs, labels)
@@ -151,6 +157,49 @@ def test_toxicity_of_disguised_words(spark):
     assert all((r.toxicity_score >= 0.5) == (r.doc_id % 3 == 0) for r in toxicity.score_toxicity(docs, learned).collect())
 
 
+def test_toxicity_agrees_with_a_plain_search():
+    """Every hit is looked for word by word."""
+    weights, rng = {"bad": 2.0, "badly": 3.0, "awf": 1.0}, random.Random(5)
+    lexicon = toxicity.Lexicon(weights, ("not bad",))
+    for _ in range(200):
+        words = rng.choices(["bad", "badly", "awful", "not", "fine", "abad"], k=rng.randint(1, 12))
+        total = 0.0
+        for i, word in enumerate(words):
+            if not (word == "bad" and i and words[i - 1] == "not"):
+                total += max((w for term, w in weights.items() if word.startswith(term)), default=0.0)
+        assert lexicon.rate(" ".join(words)) == pytest.approx(total / (len(words) + toxicity.EXTRA_WORDS))
+
+
+def test_nothing_is_rejected_without_labels(spark):
+    docs, empty = frame(spark), frame(spark, [])
+    for labels in (docs.select("doc_id", F.lit(1).alias("toxic"), F.lit(0).alias("quality")), docs.select("doc_id", F.lit(None).alias("toxic"), F.lit(None).alias("quality"))):
+        for source in (docs, empty):
+            lexicon, model = toxicity.learn_lexicon(source, labels), quality.learn_quality(source, labels)
+            assert all(r.toxicity_score < 0.5 for r in toxicity.score_toxicity(docs, lexicon).collect())
+            assert all(r.quality_score > 0.7 for r in quality.score_quality(docs, model).collect())
+            assert toxicity.score_toxicity(empty, lexicon).count() == quality.score_quality(empty, model).count() == 0
+
+
+def test_line_marginals_are_those_of_all_labellings():
+    rng = np.random.default_rng(2)
+    x, per_text = rng.normal(size=(9, 3)), np.array([4, 1, 4])
+    model = quality.LineModel(rng.normal(size=3), rng.normal(size=(2, 2)))
+    found, start = model.marginals(x, per_text)[0], 0
+    for n in per_text:
+        total, good = 0.0, np.zeros(n)
+        for labels in product((0, 1), repeat=int(n)):
+            lines = x[start:start + n] @ model.good
+            weight = math.exp(sum(lines[np.array(labels) == 1]) + sum(model.moves[a, b] for a, b in pairwise(labels)))
+            total, good = total + weight, good + weight * np.array(labels)
+        assert found[start:start + n] == pytest.approx(good / total)
+        start += n
+
+
+def test_long_unbroken_text_is_not_remembered():
+    codec = pieces.PieceCodec(*load_pieces())
+    assert len(codec.encode("x" * 100_000)) and not codec.ids_of
+
+
 def test_lattice_sums_all_segmentations():
     probabilities = {" ": 0.1, " a": 0.2, "a": 0.2, "b": 0.1, "ab": 0.15, " ab": 0.05, "ba": 0.1}
     lattice = lattice_lm.WordLattice({p: math.log(v) for p, v in probabilities.items()}, np.full(256, math.log(1e-4)))
