@@ -82,7 +82,7 @@ def _index_jobs() -> dict[str, Job]:
 
 
 def _embedding_jobs() -> dict[str, Job]:
-    from mestolo.plans import embeddings, learning, similar
+    from mestolo.plans import embeddings, insight, learning, similar
     return {
         "tokenize_steps": embeddings.tokenize_steps,
         "remove_stop_words": embeddings.remove_stop_words,
@@ -91,6 +91,9 @@ def _embedding_jobs() -> dict[str, Job]:
         "fit_step_embeddings": embeddings.fit_step_embeddings,
         "canonical_recipes": learning.canonical_recipes,
         "recipe_quantity_units": learning.recipe_quantity_units,
+        "recipe_times": insight.recipe_times,
+        "ingredients_in_steps": insight.ingredients_in_steps,
+        "trace_recipes": insight.trace_recipes,
         "ingredient_rules": similar.ingredient_rules,
         "nearest_recipes_approx": similar.nearest_recipes_approx,
         "recipe_groups": similar.recipe_groups,
