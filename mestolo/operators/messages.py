@@ -95,6 +95,22 @@ def is_other_json(json_text: Column) -> Column:
     return F.coalesce(is_array, F.lit(False)) | F.coalesce(is_value, F.lit(False))
 
 
+def quote_numbers(json_text: Column) -> Column:
+    """Valid JSON text with every number as a string, spelled as it was.
+
+    Control characters can't stand in JSON strings, so they mark places:
+    escaped backslashes and quotes first, so that a string ends at the next quote.
+    """
+    escapes = (("\\\\", "\u0002"), ('\\"', "\u0003"))
+    for escape, mark in escapes:
+        json_text = F.replace(json_text, F.lit(escape), F.lit(mark))
+    json_text = F.regexp_replace(json_text, r'("[^"]*+")|(-?[0-9][0-9.eE+-]*+)', "$1\u0001$2\u0001")
+    json_text = F.translate(F.replace(json_text, F.lit("\u0001\u0001"), F.lit("")), "\u0001", '"')
+    for escape, mark in escapes:
+        json_text = F.replace(json_text, F.lit(mark), F.lit(escape))
+    return json_text
+
+
 def _vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -169,9 +185,13 @@ def decode_raw(messages: DataFrame, value_col: str = "value") -> DataFrame:
     def as_string(v: Column) -> Column:
         return F.when(_is_string(v), _as_text(v))
 
-    entries = F.transform(ev, lambda e: F.struct(
+    # A variant forgets how a number was written, so those few objects are read again as text.
+    has_number = F.exists(ev, lambda e: ~F.is_variant_null(e["value"]) & ~_is_string(e["value"]))
+    members = value_of(parse_object(quote_numbers(F.col("_text")), "Ingredienti MAP<STRING, STRING>"))["Ingredienti"]
+    written = F.when(has_number, F.map_values(members)).otherwise(F.array().cast("array<string>"))
+    entries = F.zip_with(ev, written, lambda e, as_written: F.struct(
         e["key"].alias("name"),
-        F.when(~F.is_variant_null(e["value"]), _as_text(e["value"])).alias("qty")))
+        F.when(_is_string(e["value"]), _as_text(e["value"])).when(~F.is_variant_null(e["value"]), as_written).alias("qty")))
     return (df
             .withColumn("Link", as_string(F.col("_link_v")))
             .withColumn("Steps", as_string(F.col("_steps_v")))
