@@ -35,9 +35,9 @@ def _record() -> Column:
 
 def known_recipes(raw_messages: DataFrame) -> DataFrame:
     """``Link, Steps, Ingredienti`` of the current version of each recipe in the raw topic, quantities as published."""
-    valid = decode_raw(raw_messages).where(F.col("reason").isNull()).select(
-        "Link", "Steps", last_wins(F.col("entries")).alias("Ingredienti"), "partition", "offset", "timestamp")
-    return current_versions(valid).select("Link", "Steps", "Ingredienti")
+    versions = decode_raw(raw_messages).select(
+        "Link", "Steps", last_wins(F.col("entries")).alias("Ingredienti"), "partition", "offset", "timestamp", "reason")
+    return current_versions(versions, F.col("reason").isNull()).select("Link", "Steps", "Ingredienti")
 
 
 def publish_changes(harvested: DataFrame, raw_messages: DataFrame, topic_path: str) -> DataFrame:
