@@ -1,6 +1,6 @@
 """Continuous forms of the jobs, on Structured Streaming.
 
 Sources are topics (Kafka, or Parquet folders with Kafka's columns when
-offline); sinks are versioned tables written from ``foreachBatch`` with the
-micro-batch id as commit key, so a replayed batch is committed once.
+offline); sinks are folders of files written by Spark's file sink, which
+commits a replayed batch once.
 """
