@@ -2,7 +2,7 @@
 
 import random
 
-from mestolo.operators.harvest import disambiguate
+from mestolo.operators.harvest import _Names, disambiguate
 
 
 def _brute(titles):
@@ -55,3 +55,21 @@ def test_real_crawl_matches_brute_force(spark, sf01):
     assert [r["seq"] for r in cards] == list(range(len(cards)))
     got = {r["seq"]: r["Nome"] for r in harvest.disambiguate_names(spark, sf01).collect()}
     assert [got[r["seq"]] for r in cards] == _brute([r["title"] for r in cards])
+
+
+def test_names_within_a_stem_match_a_plain_list_of_all():
+    rng = random.Random(7)
+    for _ in range(200):
+        titles = [rng.choice(["Pane", "Pane0", "Pane1", "Pane01", "Pane10", "Pane00", "7"]) for _ in range(60)]
+        taken = []
+        for title in titles:
+            taken.append(next(name for name in [title, *(f"{title}{i}" for i in range(99))] if name not in taken))
+        names = _Names()
+        assert [names.give(title) for title in titles] == taken
+
+
+def test_memory_of_names_depends_on_different_titles_only():
+    names = _Names()
+    for _ in range(5000):
+        names.give("Pane0"), names.give("Pane")
+    assert len(names.titles) + len(names.free) == 4
