@@ -2,6 +2,9 @@
 
 import random
 
+import pandas as pd
+
+from mestolo.functions.html import _in_pieces, recipe_parts
 from mestolo.operators.harvest import _Names, disambiguate
 
 
@@ -73,3 +76,10 @@ def test_memory_of_names_depends_on_different_titles_only():
     for _ in range(5000):
         names.give("Pane0"), names.give("Pane")
     assert len(names.titles) + len(names.free) == 4
+
+
+def test_parts_of_pages_come_in_small_pieces():
+    pages = pd.Series(["<p>", None] * 1000)
+    pieces = list(_in_pieces(iter([pages, pages[:0]]), recipe_parts, ["ingredients", "steps"]))
+    assert max(map(len, pieces)) <= 200 and sum(map(len, pieces)) == 2000
+    assert pieces[0]["steps"][0] == [] and pieces[0]["steps"][1] is None
