@@ -19,6 +19,8 @@ WINDOW = 5
 LEAST_ORDINARY = 3
 SIMILARITY = 0.8
 BROADCAST_WINDOWS = 500_000
+#: A hash alone takes far less memory than a window with its place.
+BROADCAST_HASHES = 5_000_000
 
 #: Units of measure, time and money.
 UNITS = ("mm cm km ft yd mi miles mile metres meters metre meter mg kg lb lbs oz ounces pounds grams kilograms tons ml cl dl "
@@ -105,7 +107,8 @@ def _covered(window: int) -> Column:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
-               similarity: float = SIMILARITY, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
+               similarity: float = SIMILARITY, broadcast_windows: int = BROADCAST_WINDOWS,
+               broadcast_hashes: int = BROADCAST_HASHES) -> DataFrame:
     """(doc_id, item_id, coverage) for every document that holds a benchmark item.
 
     ``coverage`` is the share of the item's windows found in the document, at
@@ -115,9 +118,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     or have no words match nothing. Equal items are all reported; a repeated
     document is reported once.
 
-    Windows of up to ``broadcast_windows`` are sent to every task. Those of a
-    larger benchmark are joined by their hashes alone, and only documents that
-    share one are read again for their words.
+    Windows of up to ``broadcast_windows`` are sent to every task. Of a larger
+    benchmark only the hashes are, up to ``broadcast_hashes``, so that windows
+    found nowhere in it are dropped where they are read. The rest is joined by
+    hashes, and only documents that share one are read again for their words.
     """
     items = benchmark.select("item_id", _item_words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0).distinct()
     items = items.select("*", F.xxhash64("item_words").alias("item_key"), F.size("item_words").alias("item_size"),
@@ -129,22 +133,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     by_template = (ordinary >= LEAST_ORDINARY) & (F.col("item_size") >= window)
     seeds = seeds.select("item_id", "item_key", "item_size", F.col("at").alias("item_at"), F.explode(F.array_distinct(F.array(
         _hash("plain", window), F.when(by_template, _hash("template", window)).otherwise(_hash("plain", window))))).alias("hash"))
-    few = seeds.count() <= broadcast_windows
+    windows = seeds.count()
+    few = windows <= broadcast_windows
     if few:
         items, seeds = F.broadcast(items), F.broadcast(seeds)
 
     words = _hashed(docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words")), "words")
+    if not few:
+        words = words.withColumn("words_key", F.xxhash64("words"))
     last = F.size("words") - min([window, *short])
     spread = words.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
     plain, template = _hash("plain", window), _hash("template", window)
     hashes = F.array(plain, template, *(_hash("plain", n) for n in short))
-    document = ["doc_id", "words"] if few else ["doc_id", F.xxhash64("words").alias("words_key")]
+    document = ["doc_id", "words"] if few else ["doc_id", "words_key"]
     spread = spread.select(*document, "at", F.explode(hashes if short else F.when(plain == template, F.array(plain)).otherwise(hashes)).alias("hash"))
+    if not few and windows <= broadcast_hashes:
+        spread = spread.join(F.broadcast(seeds.select("hash").distinct()), "hash", "left_semi")
     shift = F.col("at") - F.col("item_at")
     passage = F.transform(F.sequence(F.lit(0), F.col("item_size") - 1), lambda k: F.get("words", shift + k))
     met = spread.join(seeds, "hash")
     if not few:
-        texts = words.select(F.struct("doc_id", F.xxhash64("words")).alias("document"), "words")
+        texts = words.select(F.struct("doc_id", "words_key").alias("document"), "words")
         met = met.withColumn("document", F.struct("doc_id", "words_key")).join(texts, "document")
     passages = met.select("doc_id", "item_id", "item_key", passage.alias("passage")).distinct()
     # A word put in or left out moves the rest of an item, so its windows may lie in several passages.
