@@ -77,6 +77,7 @@ def test_large_benchmarks_join_by_hash_alone(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     sent = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(hash#", plan)
     assert len(sent) == 2 and not any("words#" in columns for columns in sent)
+    assert "LeftSemi" in plan, "windows found in no item are dropped before the shuffle"
     assert decontaminate.remove_leaks(docs, benchmark).columns == docs.columns
 
 
