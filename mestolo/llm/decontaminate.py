@@ -148,7 +148,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     document = ["doc_id", "words"] if few else ["doc_id", "words_key"]
     spread = spread.select(*document, "at", F.explode(hashes if short else F.when(plain == template, F.array(plain)).otherwise(hashes)).alias("hash"))
     if not few and windows <= broadcast_hashes:
-        spread = spread.join(F.broadcast(seeds.select("hash").distinct()), "hash", "left_semi")
+        spread = spread.join(F.broadcast(seeds.select("hash")), "hash", "left_semi")
     shift = F.col("at") - F.col("item_at")
     passage = F.transform(F.sequence(F.lit(0), F.col("item_size") - 1), lambda k: F.get("words", shift + k))
     met = spread.join(seeds, "hash")
