@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -25,8 +26,12 @@ from mestolo.llm.common import BoundedCache, load_pieces
 BYTE_PENALTY = 10.0
 UNREACHED = float("-inf")
 
-#: Ways to cut a text, the finest first: before spaces and around line ends; before spaces; not at all.
-UNITS = [re.compile(p) for p in (r"\n| *[^ \n]+| +", r" *[^ ]+| +", r"(?s).+")]
+#: Ways to cut a text, the finest first: before spaces, around line ends and between words and
+#: punctuation ("²" stands with either, so it counts as punctuation); before spaces and around line
+#: ends; before spaces; not at all.
+UNITS = [re.compile(p) for p in (r"\n| *[^\W_²]+| *(?:[_²]|[^\w \n])+| +", r"\n| *[^ \n]+| +", r" *[^ ]+| +", r"(?s).+")]
+#: Texts that are decoded together.
+DECODED_ROWS = 500
 
 
 class PieceCodec:
@@ -90,11 +95,24 @@ class PieceDecoder:
     """Text from piece ids; needs the pieces' texts only, no automaton."""
 
     def __init__(self, pieces: Sequence[tuple[str, int, float]], single_bytes: Sequence[int]):
-        self.text_of = {i: text.encode() for text, i, _ in pieces}
-        self.text_of |= {i: bytes([b]) for b, i in enumerate(single_bytes)}
+        text_of = {i: text.encode() for text, i, _ in pieces}
+        text_of |= {i: bytes([b]) for b, i in enumerate(single_bytes)}
+        self.known = np.zeros(max(text_of) + 1, bool)
+        self.known[list(text_of)] = True
+        self.texts = pa.array([text_of.get(i, b"") for i in range(len(self.known))], pa.large_binary())
+
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; null and empty lists give an empty text."""
+        starts = ids.offsets.to_numpy()
+        flat = ids.values[starts[0]:starts[-1]]
+        if not self.known[flat.to_numpy()].all():
+            raise ValueError("there are ids that are no pieces of the vocabulary")
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts - starts[0]), self.texts.take(flat)), pa.scalar(b"", pa.large_binary()))
+        texts = pc.utf8_slice_codeunits(joined.cast(pa.large_string()), 1).cast(pa.string())
+        return pc.if_else(ids.is_valid(), texts, "")
 
     def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.text_of.__getitem__, ids)).decode()[1:]
+        return self.decode_all(pa.array([list(ids)], pa.list_(pa.int32())))[0].as_py()
 
 
 def encode_pieces(docs: DataFrame, text: str = "text", out: str = "piece_ids",
@@ -126,6 +144,7 @@ def decode_pieces(encoded: DataFrame, ids: str = "piece_ids", out: str = "text",
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceDecoder(*vocab)
         for batch in batches:
-            yield pa.array([codec.decode(x.values.to_pylist()) if x.is_valid and len(x) else "" for x in batch], pa.string())
+            parts = [codec.decode_all(batch[at:at + DECODED_ROWS]) for at in range(0, len(batch), DECODED_ROWS)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return encoded.withColumn(out, decode(F.col(ids)))

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -82,6 +83,20 @@ def test_encoding_has_the_best_score(scores, text):
         assert sum(value[i] for i in ids) == max(options)
 
 
+def test_words_are_encoded_apart_from_punctuation_where_no_piece_joins_them():
+    listed = [(p, 300 + i, -1.0) for i, p in enumerate([" ", "a", "b", " ab", ",", ",,"])]
+    codec, joined = pieces.PieceCodec(listed, list(range(256))), pieces.PieceCodec([*listed, ("b,", 400, -1.0)], list(range(256)))
+    assert codec.encode("ab,, ab").tolist() == [303, 305, 303] and set(codec.ids_of) == {" ab", ",,"}
+    assert joined.encode("ab,").tolist() in ([303, 304], [300, 301, 400]) and set(joined.ids_of) == {" ab,"}
+
+
+def test_lists_of_pieces_are_decoded_together():
+    decoder = pieces.PieceDecoder([(" a", 300, -1.0), ("é", 301, -1.0)], list(range(256)))
+    ids = pa.array([[300], None, [300, 301], [], [32, 0xE2, 0x82, 0xAC]], pa.list_(pa.int32()))
+    assert decoder.decode_all(ids).to_pylist() == ["a", "", "aé", "", "€"]
+    assert decoder.decode_all(ids[2:]).to_pylist() == ["aé", "", "€"]
+
+
 def test_pieces_round_trip(spark):
     back = pieces.decode_pieces(pieces.encode_pieces(frame(spark)), out="back").select("text", "back").collect()
     assert all((r.text or "") == r.back for r in back) and len(back) == len(TEXTS)
