@@ -16,6 +16,8 @@ _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 _BETWEEN = "\u0001"
 #: Names are looked up by so many of their first words.
 KEY_WORDS = 3
+#: Hashes of so many different openings of names are sent to every task.
+BROADCAST_OPENINGS = 5_000_000
 
 
 def recipe_words(recipes: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def _mentions(words: pd.Series, names: pd.Series) -> pd.Series:
     return pd.Series([[] if n is None else longest_mentions(list(w), n) for w, n in zip(words, names)], dtype=object)
 
 
-def ingredients_in_steps(worded: DataFrame) -> DataFrame:
+def ingredients_in_steps(worded: DataFrame, broadcast_openings: int = BROADCAST_OPENINGS) -> DataFrame:
     """``Link, mentioned, unlisted, unused`` of each recipe in the form of :func:`recipe_words`.
 
     ``mentioned`` are the ingredient names of any recipe that the steps
@@ -67,11 +69,16 @@ def ingredients_in_steps(worded: DataFrame) -> DataFrame:
 
     A recipe only meets the names that open with words of its steps: both are
     joined on up to three words, so neither all names nor all texts are sent
-    anywhere, however long a name is.
+    anywhere, however long a name is. Up to ``broadcast_openings`` hashes of
+    these words are, so that the many stretches of the steps that open no name
+    are dropped where they are read.
     """
     names = worded.select(F.explode("names").alias("name")).distinct().withColumn("opening", F.substring_index("name", " ", KEY_WORDS))
-    met = (worded.select("Link", F.explode(_openings(F.col("words"))).alias("opening")).join(names, "opening")
-           .groupBy("Link").agg(F.collect_list("name").alias("met")))
+    openings = worded.select("Link", F.explode(_openings(F.col("words"))).alias("opening"))
+    known = names.select(F.xxhash64("opening").alias("hash")).distinct()
+    if known.count() <= broadcast_openings:
+        openings = openings.withColumn("hash", F.xxhash64("opening")).join(F.broadcast(known), "hash", "left_semi").drop("hash")
+    met = openings.join(names, "opening").groupBy("Link").agg(F.collect_list("name").alias("met"))
     found = worded.join(met, "Link", "left").select("Link", "names", _mentions("words", "met").alias("mentioned"))
     fits = lambda mention, name: F.contains(F.concat(F.lit(" "), name, F.lit(" ")), F.concat(F.lit(" "), mention, F.lit(" ")))
     return found.select("Link", F.array_sort("mentioned").alias("mentioned"),

@@ -60,6 +60,15 @@ def test_mentions_of_made_up_recipes(spark):
     assert found["a"] == (["farina 00"], [], ["sale fino"]) and found["c"] == ([], [], ["acqua fredda"]) and found["d"][1] == ["acqua fredda"]
 
 
+def test_words_that_open_no_name_are_dropped_before_the_shuffle(spark):
+    recipes = spark.createDataFrame([("a", "Unire la farina e il sale", [("Farina",)])], "Link string, Steps string, Ingredienti array<struct<Nome:string>>")
+    worded = mentions.recipe_words(recipes)
+    few, many = mentions.ingredients_in_steps(worded), mentions.ingredients_in_steps(worded, broadcast_openings=0)
+    assert few.collect() == many.collect() == [("a", ["farina"], [], [])]
+    plan = few._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "strategy=broadcast" in plan
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
 def test_mentions_of_all_recipes(spark, request, folder):
     tables = request.getfixturevalue(folder)
