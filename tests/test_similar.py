@@ -13,6 +13,10 @@ from mestolo.operators.associations import ingredient_rules
 from mestolo.plans import similar
 
 
+def test_many_recipes_train_word_vectors_in_many_tasks():
+    assert [S.training_tasks(n) for n in (1, 20_000, 20_001, 3_000_000)] == [1, 1, 2, 150]
+
+
 def rules_of(baskets, least, share, confidence):
     """Every rule by counting every subset of every basket."""
     counts = Counter(frozenset(c) for b in baskets for n in range(len(b) + 1) for c in combinations(sorted(b), n))
