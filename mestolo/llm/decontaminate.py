@@ -106,6 +106,17 @@ def _covered(window: int) -> Column:
     return bind(pairs, choose)
 
 
+def _beside(start: Column) -> Column:
+    """The ``item_size`` words of a document from ``start`` on, null before its first and after its last word.
+
+    No lambda: Spark would hold a copy of the whole text for every match until it has gone through all of them.
+    """
+    before = F.greatest(-start, F.lit(0))
+    inside = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("item_size") - before)
+    none = F.lit(None).cast("string")
+    return F.concat(F.array_repeat(none, before), inside, F.array_repeat(none, F.col("item_size") - before - F.size(inside)))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
                similarity: float = SIMILARITY, broadcast_windows: int = BROADCAST_WINDOWS,
                broadcast_hashes: int = BROADCAST_HASHES) -> DataFrame:
@@ -123,15 +134,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     found nowhere in it are dropped where they are read. The rest is joined by
     hashes, and only documents that share one are read again for their words.
     """
-    items = benchmark.select("item_id", _item_words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0).distinct()
-    items = items.select("*", F.xxhash64("item_words").alias("item_key"), F.size("item_words").alias("item_size"),
-                         F.greatest(F.size("item_words") - window + 1, F.lit(1)).alias("item_windows"))
+    listed = benchmark.select("item_id", _item_words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
+    listed = listed.withColumn("item_key", F.xxhash64("item_words"))
+    # Equal items are looked for once, however often a benchmark repeats them.
+    items = listed.select("item_key", "item_words").distinct().select(
+        "*", F.size("item_words").alias("item_size"), F.greatest(F.size("item_words") - window + 1, F.lit(1)).alias("item_windows"))
     short = sorted(r.item_size for r in items.where(F.col("item_size") < window).select("item_size").distinct().collect())
 
     ordinary = F.size(F.filter(F.slice("item_words", F.col("at") + 1, window), lambda w: _template(w) == _plain(w)))
     seeds = _hashed(items, "item_words").withColumn("at", F.explode(F.sequence(F.lit(0), F.col("item_windows") - 1)))
     by_template = (ordinary >= LEAST_ORDINARY) & (F.col("item_size") >= window)
-    seeds = seeds.select("item_id", "item_key", "item_size", F.col("at").alias("item_at"), F.explode(F.array_distinct(F.array(
+    seeds = seeds.select("item_key", "item_size", F.col("at").alias("item_at"), F.explode(F.array_distinct(F.array(
         _hash("plain", window), F.when(by_template, _hash("template", window)).otherwise(_hash("plain", window))))).alias("hash"))
     windows = seeds.count()
     few = windows <= broadcast_windows
@@ -142,25 +155,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     if not few:
         words = words.withColumn("words_key", F.xxhash64("words"))
     last = F.size("words") - min([window, *short])
-    spread = words.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
+    # Texts without a window give null here; a filter would split every text a second time.
+    spread = words.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     plain, template = _hash("plain", window), _hash("template", window)
     hashes = F.array(plain, template, *(_hash("plain", n) for n in short))
     document = ["doc_id", "words"] if few else ["doc_id", "words_key"]
     spread = spread.select(*document, "at", F.explode(hashes if short else F.when(plain == template, F.array(plain)).otherwise(hashes)).alias("hash"))
     if not few and windows <= broadcast_hashes:
         spread = spread.join(F.broadcast(seeds.select("hash")), "hash", "left_semi")
-    shift = F.col("at") - F.col("item_at")
-    passage = F.transform(F.sequence(F.lit(0), F.col("item_size") - 1), lambda k: F.get("words", shift + k))
     met = spread.join(seeds, "hash")
     if not few:
         texts = words.select(F.struct("doc_id", "words_key").alias("document"), "words")
         met = met.withColumn("document", F.struct("doc_id", "words_key")).join(texts, "document")
-    passages = met.select("doc_id", "item_id", "item_key", passage.alias("passage")).distinct()
+    passages = met.select("doc_id", "item_key", _beside(F.col("at") - F.col("item_at")).alias("passage")).distinct()
     # A word put in or left out moves the rest of an item, so its windows may lie in several passages.
-    found = passages.join(items, ["item_id", "item_key"]).withColumn("covered", _covered(window)).select(
-        "doc_id", "item_id", "item_key", "item_windows", "covered.apart", F.explode("covered.windows").alias("item_at"))
-    return (found.groupBy("doc_id", "item_id", "item_key", "item_windows", "apart").agg(F.count_distinct("item_at").alias("found"))
-            .groupBy("doc_id", "item_id").agg(F.max(F.col("found") / F.col("item_windows")).alias("coverage")).where(F.col("coverage") >= similarity))
+    found = passages.join(items, "item_key").withColumn("covered", _covered(window)).select(
+        "doc_id", "item_key", "item_windows", "covered.apart", F.explode("covered.windows").alias("item_at"))
+    found = (found.groupBy("doc_id", "item_key", "item_windows", "apart").agg(F.count_distinct("item_at").alias("found"))
+             .groupBy("doc_id", "item_key").agg(F.max(F.col("found") / F.col("item_windows")).alias("coverage")).where(F.col("coverage") >= similarity))
+    return found.join(listed.select("item_id", "item_key"), "item_key").groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

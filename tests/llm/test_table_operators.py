@@ -81,6 +81,13 @@ def test_large_benchmarks_join_by_hash_alone(spark):
     assert decontaminate.remove_leaks(docs, benchmark).columns == docs.columns
 
 
+def test_many_matches_of_repeated_items_in_long_texts(spark):
+    docs = spark.createDataFrame([(i, f"{ITEM} " * 500) for i in range(8)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, ITEM) for i in range(100)], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, benchmark)
+    assert found.where("coverage = 1").select("doc_id", "item_id").distinct().count() == found.count() == 800
+
+
 def leaking(spark, item, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = decontaminate.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
