@@ -92,6 +92,11 @@ def test_neighbours_among_many_blocks(spark):
     assert len(found) == 4000 and recall(found) >= 0.9
 
 
+def test_more_vectors_need_no_more_copies_of_each(spark):
+    vectors = vectors_frame(spark, np.random.default_rng(9).normal(size=(3000, 4)))
+    assert S.in_cells(vectors, block=30).groupBy("steps_key").count().groupBy("count").count().collect() == [(S.COPIES, 3000)]
+
+
 def test_neighbours_of_copies_zeros_and_few(spark):
     rng = np.random.default_rng(8)
     vectors = np.concatenate([np.tile(rng.normal(size=5), (300, 1)), np.tile(rng.normal(size=5), (3, 1)), np.zeros((4, 5)), rng.normal(size=(20, 5))])
