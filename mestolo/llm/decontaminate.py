@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mestolo.llm.common import bind
+from mestolo.functions.columns import bind
 
 WINDOW = 5
 #: A template is looked up only with so many ordinary words, or placeholders would match by chance.

@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from mestolo.llm.common import bind, load_pieces, piece_model_path, stored
+from mestolo.functions.columns import bind
+from mestolo.llm.common import load_pieces, piece_model_path, stored
 
 #: Added to the count of every piece, so that each has some probability.
 PIECE_PRIOR = 0.1

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mestolo.llm.common import bind
+from mestolo.functions.columns import bind
 
 SHINGLE_WORDS = 5
 SIZE = 128
