@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from mestolo.functions.text import join_steps, strip_layout
 from mestolo.operators import harvest as H
@@ -100,7 +101,7 @@ def crawl_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def disambiguate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every crawled card with a unique recipe name."""
-    return H.disambiguate(crawl_cards(spark, tables_dir))
+    return H.disambiguate(crawl_cards(spark, tables_dir).persist(StorageLevel.DISK_ONLY))
 
 
 def attach_details(spark: SparkSession, tables_dir: str) -> DataFrame:

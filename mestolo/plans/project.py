@@ -34,10 +34,11 @@ def _record() -> Column:
 
 
 def known_recipes(raw_messages: DataFrame) -> DataFrame:
-    """``Link, Steps, Ingredienti`` of the current version of each recipe in the raw topic, quantities as published."""
+    """``Link, content``: the hash of the current version of each recipe in the raw topic, quantities as published."""
     versions = decode_raw(raw_messages).select(
         "Link", "Steps", last_wins(F.col("entries")).alias("Ingredienti"), "partition", "offset", "timestamp", "reason")
-    return current_versions(versions, F.col("reason").isNull()).select("Link", "Steps", "Ingredienti")
+    versions = versions.select("Link", H.recipe_content().alias("content"), "partition", "offset", "timestamp", "reason")
+    return current_versions(versions, F.col("reason").isNull()).select("Link", "content")
 
 
 def publish_changes(harvested: DataFrame, raw_messages: DataFrame, topic_path: str) -> DataFrame:

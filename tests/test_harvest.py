@@ -5,7 +5,7 @@ import random
 import pandas as pd
 
 from mestolo.functions.html import _in_pieces, recipe_parts
-from mestolo.operators.harvest import _Names, disambiguate
+from mestolo.operators.harvest import _Names, disambiguate, latest_fetch
 
 
 def _brute(titles):
@@ -83,3 +83,8 @@ def test_parts_of_pages_come_in_small_pieces():
     pieces = list(_in_pieces(iter([pages, pages[:0]]), recipe_parts, ["ingredients", "steps"]))
     assert max(map(len, pieces)) <= 200 and sum(map(len, pieces)) == 2000
     assert pieces[0]["steps"][0] == [] and pieces[0]["steps"][1] is None
+
+
+def test_small_pages_are_parsed_on_all_cores(spark):
+    pages = spark.range(200).selectExpr("string(id) url", "timestamp'2024-01-01' fetched_at", "'<p>' html")
+    assert latest_fetch(pages, ["url"]).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
