@@ -3,9 +3,10 @@
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from mestolo.functions.html import _in_pieces, recipe_parts
-from mestolo.operators.harvest import _Names, disambiguate, latest_fetch
+from mestolo.operators.harvest import _Names, crawl_cards, disambiguate, latest_fetch
 
 
 def _brute(titles):
@@ -88,3 +89,20 @@ def test_parts_of_pages_come_in_small_pieces():
 def test_small_pages_are_parsed_on_all_cores(spark):
     pages = spark.range(200).selectExpr("string(id) url", "timestamp'2024-01-01' fetched_at", "'<p>' html")
     assert latest_fetch(pages, ["url"]).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_cards_are_taken_from_each_page_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def cards(links):
+        parsed.add(1)
+        return [(link, link) for link in links.split()]
+
+    pages = spark.createDataFrame([("b", 1, "x y"), ("a", 1, "p"), ("a", 2, "q r"), ("a", 3, "s"), (None, 1, "t")], "listing string, page_no int, links string")
+    found = F.udf(cards, "array<struct<title string, Link string>>").asNondeterministic()
+    extent = pages.withColumn("cards", found("links")).select(
+        "listing", "page_no", F.size("cards").alias("n_cards"), "cards", F.when(F.col("page_no") == 3, "stale").otherwise("kept").alias("state"))
+    got = crawl_cards(extent).select("seq", "listing", "page_no", "pos", "Link").collect()
+    # The card of the nameless listing takes the first number, but isn't given.
+    assert sorted(map(tuple, got)) == [(1, "a", 1, 0, "p"), (2, "a", 2, 0, "q"), (3, "a", 2, 1, "r"), (4, "b", 1, 0, "x"), (5, "b", 1, 1, "y")]
+    assert parsed.value <= pages.count()
