@@ -7,11 +7,16 @@ which Spark lacks; it runs as an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mestolo.functions.columns import bind
+
 
 def strip_layout(qty: Column) -> Column:
     """Delete every line feed and tab; all other characters stay, untrimmed."""
@@ -38,13 +43,18 @@ def join_steps_raw(steps: Column) -> Column:
     replaced by ``'.'``, then every ``' ,'`` by ``','``, then every two
     backslashes followed by an apostrophe by an apostrophe. Early steps thus
     get more passes than late ones. An empty array gives ``''``.
+
+    The text is tidied as a whole, once. Only where that leaves something to
+    tidy, such as two spaces before a full stop, does the number of passes count.
     """
-    def step(acc: Column, s: Column) -> Column:
-        t = F.concat(acc, F.coalesce(s, F.lit("")))
-        t = F.replace(t, F.lit(" ."), F.lit("."))
-        t = F.replace(t, F.lit(" ,"), F.lit(","))
-        return F.replace(t, F.lit("\\\\'"), F.lit("'"))
-    return F.aggregate(steps, F.lit(""), step)
+    marks = ((" .", "."), (" ,", ","), ("\\\\'", "'"))
+
+    def tidied(text: Column) -> Column:
+        return reduce(lambda t, mark: F.replace(t, F.lit(mark[0]), F.lit(mark[1])), marks, text)
+
+    step_by_step = F.aggregate(steps, F.lit(""), lambda acc, s: tidied(F.concat(acc, F.coalesce(s, F.lit("")))))
+    return bind(tidied(F.array_join(steps, "")), lambda text: F.when(
+        reduce(or_, [F.contains(text, F.lit(untidy)) for untidy, _ in marks]), step_by_step).otherwise(text))
 
 
 def join_steps(steps: Column) -> Column:

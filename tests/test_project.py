@@ -24,6 +24,11 @@ def test_reasons(spark):
     assert rows[0].Steps == "Mescola.Servi" and [tuple(i) for i in rows[0].Ingredienti] == [("Sale", "3 g"), ("Uova", "2")]
 
 
+def test_quantities_are_prepared_once_for_all_names(spark):
+    plan = H.publishable(spark.createDataFrame([], PAGES)).select("Ingredienti")._jdf.queryExecution().analyzed().toString()
+    assert plan.count("translate(") == 1
+
+
 def known_versions(spark, tables):
     """Steps and quantities of each link's latest valid message, in plain Python."""
     times = {(r.partition, r.offset): r.timestamp for r in read_table(spark, tables, RECIPE_MESSAGES).collect()}
