ingredients_in_steps: drop places where no name opens before joining words

Symptom: Most of the job's time went into finding words that could open an ingredient name.
Evidence: On 13 MB of cleaned messages, one stage took 24 s of tasks, nearly all of it CPU time in the JVM. It put together the stretches of one to three words from each of 7.5 million places, and 202,000 different ones in their recipe opened a name.
Fix: Each place is first looked up by its first word alone; stretches are put together only where that word opens a name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 630 s, shuffle 1.00 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 40 -> 17 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 3930 -> 2164 s, shuffle 6.22 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.03 GB, longest task 183 -> 30 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 910 -> 662 s, shuffle 1.00 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 _BETWEEN = "\u0001"
 #: Names are looked up by so many of their first words.
 KEY_WORDS = 3
-#: Hashes of so many different openings of names are sent to every task.
+#: Hashes of so many different first words and openings of names are sent to every task.
 BROADCAST_OPENINGS = 5_000_000
 
 
@@ -29,14 +30,15 @@ def recipe_words(recipes: DataFrame) -> DataFrame:
                        F.array_distinct(F.filter(spaced, lambda n: n != "")).alias("names"))
 
 
-def _openings(words: Column) -> Column:
-    """Every different stretch of one to ``KEY_WORDS`` words without a full stop."""
-    def of(n: int) -> Column:
-        found = F.transform(F.sequence(F.lit(1), F.size(words) - (n - 1)), lambda i: F.array_join(F.slice(words, i, n), " "))
-        return F.when(F.size(words) >= n, found).otherwise(F.array().cast("array<string>"))
+def _openings(words: Sequence[str]) -> Column:
+    """The first of these columns, the first two and so on, as words with single spaces; null from a full stop on."""
+    return F.array(*accumulate(map(F.col, words), lambda opening, word: F.concat(opening, F.lit(" "), F.nullif(word, F.lit(".")))))
 
-    every = F.flatten(F.array(*map(of, range(1, KEY_WORDS + 1))))
-    return F.array_distinct(F.filter(every, lambda s: ~F.contains(s, F.lit("."))))
+
+def _known(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Rows whose text in ``column`` is in that column of ``names`` too, as far as its hash tells."""
+    hashes = names.select(F.xxhash64(column).alias("_hash")).distinct()
+    return rows.withColumn("_hash", F.xxhash64(column)).join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")
 
 
 def longest_mentions(words: Sequence[str], names: Iterable[str]) -> list[str]:
@@ -70,15 +72,22 @@ def ingredients_in_steps(worded: DataFrame, broadcast_openings: int = BROADCAST_
     A recipe only meets the names that open with words of its steps: both are
     joined on up to three words, so neither all names nor all texts are sent
     anywhere, however long a name is. Up to ``broadcast_openings`` hashes of
-    these words are, so that the many stretches of the steps that open no name
-    are dropped where they are read.
+    these words are, so that the many places in the steps where no name opens
+    are dropped where they are read: most by their first word, before any
+    stretch of words is put together.
     """
-    names = worded.select(F.explode("names").alias("name")).distinct().withColumn("opening", F.substring_index("name", " ", KEY_WORDS))
-    openings = worded.select("Link", F.explode(_openings(F.col("words"))).alias("opening"))
-    known = names.select(F.xxhash64("opening").alias("hash")).distinct()
-    if known.count() <= broadcast_openings:
-        openings = openings.withColumn("hash", F.xxhash64("opening")).join(F.broadcast(known), "hash", "left_semi").drop("hash")
-    met = openings.join(names, "opening").groupBy("Link").agg(F.collect_list("name").alias("met"))
+    names = worded.select(F.explode("names").alias("name")).distinct().select(
+        "name", F.substring_index("name", " ", 1).alias("first"), F.substring_index("name", " ", KEY_WORDS).alias("opening"))
+    next_words = ["first", *(f"word_{i}" for i in range(2, KEY_WORDS + 1))]
+    from_each = F.arrays_zip(*[F.slice("words", i + 1, F.size("words")) for i in range(KEY_WORDS)])
+    places = worded.select("Link", F.inline(from_each).alias(*next_words)).where(F.col("first") != ".")
+    few = names.agg(F.count_distinct("first") + F.count_distinct("opening")).first()[0] <= broadcast_openings
+    if few:
+        places = _known(places, "first", names)
+    openings = places.select("Link", F.explode(_openings(next_words)).alias("opening"))
+    if few:
+        openings = _known(openings, "opening", names)
+    met = openings.join(names, "opening").groupBy("Link").agg(F.collect_set("name").alias("met"))
     found = worded.join(met, "Link", "left").select("Link", "names", _mentions("words", "met").alias("mentioned"))
     fits = lambda mention, name: F.contains(F.concat(F.lit(" "), name, F.lit(" ")), F.concat(F.lit(" "), mention, F.lit(" ")))
     return found.select("Link", F.array_sort("mentioned").alias("mentioned"),

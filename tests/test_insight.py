@@ -66,7 +66,17 @@ def test_words_that_open_no_name_are_dropped_before_the_shuffle(spark):
     few, many = mentions.ingredients_in_steps(worded), mentions.ingredients_in_steps(worded, broadcast_openings=0)
     assert few.collect() == many.collect() == [("a", ["farina"], [], [])]
     plan = few._jdf.queryExecution().optimizedPlan().toString()
-    assert "LeftSemi" in plan and "strategy=broadcast" in plan
+    assert plan.count("Join LeftSemi") == 2 and "strategy=broadcast" in plan
+    assert plan.index("Join LeftSemi") < plan.index("explode(") < plan.rindex("Join LeftSemi") < plan.index("inline(")  # first words before stretches
+
+
+def test_repeated_words_full_stops_and_short_steps(spark):
+    rows = [("a", "farina farina. 00 farina 00 farina . sale", [("Farina 00",), ("Farina",)]), ("b", "sale", [("Sale fino di mare grosso",)]),
+            ("c", "sale fino di. mare grosso", [("sale",)]), ("d", "Sale fino di mare grosso", [("fino",)]), ("e", ".", [("mare",)]), ("f", "", [])]
+    recipes = spark.createDataFrame(rows, "Link string, Steps string, Ingredienti array<struct<Nome:string>>")
+    for openings in (mentions.BROADCAST_OPENINGS, 0):
+        found = mentions.ingredients_in_steps(mentions.recipe_words(recipes), openings).collect()
+        assert len(found) == len(rows) and {r.Link: (r.mentioned, r.unlisted, r.unused) for r in found} == compare(recipes.collect())
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
