@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from mestolo.operators.event_time import record_time
 from mestolo.operators.messages import parse_object, parsed, value_of
@@ -102,10 +103,15 @@ def start_ingest(files: DataFrame, topic_path: str, checkpoint: str, trigger: di
 
 
 def ingested_lines(spark: SparkSession, topic_path: str) -> DataFrame:
-    """The published records under ``topic_path`` with their ``file`` and ``line_no``, the 0-based number of their line there."""
+    """The published records under ``topic_path`` with their ``file`` and ``line_no``, the 0-based number of their line there.
+
+    The lines of each block are counted first: Spark then knows how few blocks
+    there are, and doesn't shuffle all records to join them.
+    """
     topic = spark.read.schema(f"{ORIGIN}, key binary, value binary, {REJECTED} boolean").parquet(topic_path)
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = topic.groupBy("file", "block").agg((F.max("row") + 1).alias("rows"))
-    blocks = blocks.select("file", "block", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
+    blocks = blocks.select("file", "block", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first")).persist(StorageLevel.DISK_ONLY)
+    blocks.count()
     return (topic.where(~F.col(REJECTED)).join(blocks, ["file", "block"])
             .select("file", (F.col("first") + F.col("row")).alias("line_no"), "key", "value", "has_event_time"))
